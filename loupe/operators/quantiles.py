@@ -108,3 +108,22 @@ def approx_percentiles(df: DataFrame, value: str, probs: Sequence[float],
                .withColumn("p", F.element_at(F.array(*[F.lit(float(p)) for p in probs]),
                                              F.col("__i") + 1))
                .select(*by, "p", "n", F.col("value").cast("double").alias("value")))
+
+
+def exact_percentiles_multi(df: DataFrame, targets: dict[str, tuple[str, float]],
+                            by: Sequence[str] = (), ranges: int = 16) -> DataFrame:
+    """Exact percentiles of several columns in one ranked pass, one column per target.
+
+    ``targets`` maps an output name to (column, probability). The columns are
+    stacked into one value column keyed by name, so a single shuffle serves all.
+    """
+    by = list(by)
+    cols = sorted({c for c, _ in targets.values()})
+    stacked = F.array(*[F.struct(F.lit(c).alias("__var"), F.col(c).cast("double").alias("__v"))
+                        for c in cols])
+    long = df.select(*by, F.explode(stacked).alias("__s")).select(*by, "__s.__var", "__s.__v")
+    probs = sorted({p for _, p in targets.values()})
+    res = exact_percentiles(long, "__v", probs, by + ["__var"], ranges)
+    aggs = [F.max(F.when((F.col("__var") == c) & (F.col("p") == F.lit(float(p))),
+                         F.col("value"))).alias(name) for name, (c, p) in targets.items()]
+    return res.groupBy(*by).agg(*aggs)
