@@ -29,7 +29,11 @@ from loupe.sources.tables import SCHEMAS, read_table
 EVENT_NAMES = ("main_page", "menu", "search", "cart", "checkout", "order", "authorization")
 # Steps of the ordering funnel, in order.
 FUNNEL_STEPS = ("main_page", "menu", "cart", "checkout", "order")
-IS_ORDER = (F.col("name") == "order") & F.col("order_id").isNotNull()
+
+
+def is_order() -> F.Column:
+    """An order event: normalised name ``order`` with an ``order_id``."""
+    return (F.col("name") == "order") & F.col("order_id").isNotNull()
 
 
 def app_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,7 +46,7 @@ def prepare_log(events: DataFrame) -> DataFrame:
         "name": canonical_token("event_name"),
         "city_key": canonical_text("city"),
         "day": F.to_date("event_ts"),
-    }).withColumn("is_order", IS_ORDER)
+    }).withColumn("is_order", is_order())
 
 
 def _facts(ev: DataFrame, by: tuple[str, ...] = (), event_id: bool = False) -> DataFrame:

@@ -20,7 +20,11 @@ from loupe.session import scratch_path
 from loupe.sources.io import load_table, write_table
 from loupe.sources.tables import SCHEMAS, read_table
 
-PRICE_M2 = F.col("last_price") / F.col("total_area")
+
+
+def price_m2() -> F.Column:
+    """Price per square metre of an advert."""
+    return F.col("last_price") / F.col("total_area")
 
 
 def adverts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -161,7 +165,7 @@ def settlement_type_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_listings_per_settlement(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five adverts with the highest price per square metre in each settlement."""
     ads = adverts(spark, data_dir).select("settlement_id", "listing_id",
-                                          PRICE_M2.alias("price_m2"))
+                                          price_m2().alias("price_m2"))
     top = top_k(ads, [F.col("price_m2").desc_nulls_last(), F.col("listing_id").asc()], 5,
                 by=("settlement_id",), ties="row_number", rank_col="row_num")
     return top.select("settlement_id", "listing_id", "price_m2",
@@ -196,7 +200,7 @@ def listing_phik_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def listing_price_describe_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact moments and sketch percentiles of price per square metre per settlement type."""
-    ads = adverts_in_settlements(spark, data_dir).withColumn("price_m2", PRICE_M2)
+    ads = adverts_in_settlements(spark, data_dir).withColumn("price_m2", price_m2())
     return describe_approx(ads, "price_m2", {"q1": 0.25, "median": 0.5, "q3": 0.75, "p99": 0.99},
                            ["settlement_type"]).select(
         "settlement_type", "n", "mean", "std", "q1", "median", "q3", "p99")
@@ -213,7 +217,7 @@ def exposure_segment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     ads = adverts_in_settlements(spark, data_dir).withColumn("band", _exposure_band())
     keys = ["region", "band"]
     agg = ads.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("n_listings"), F.avg(PRICE_M2).alias("avg_price_m2"),
+        F.count(F.lit(1)).alias("n_listings"), F.avg(price_m2()).alias("avg_price_m2"),
         F.avg("total_area").alias("avg_area"),
         F.avg((F.col("rooms") == 0).cast("double")).alias("share_studio"))
     meds = exact_percentiles_multi(ads, {"median_rooms": ("rooms", 0.5),
@@ -236,7 +240,7 @@ def listing_seasonality(spark: SparkSession, data_dir: str) -> DataFrame:
             F.struct(F.lit("published").alias("kind"), F.month("pub_day").alias("month")),
             F.when(F.col("days_exposition").isNotNull(),
                    F.struct(F.lit("removed").alias("kind"), F.month(removed_day).alias("month")))
-        )).alias("e"), PRICE_M2.alias("price_m2"), "total_area").where(F.col("e").isNotNull())
+        )).alias("e"), price_m2().alias("price_m2"), "total_area").where(F.col("e").isNotNull())
     agg = events.groupBy("e.kind", "e.month").agg(
         F.count(F.lit(1)).alias("n_listings"), F.avg("price_m2").alias("avg_price_m2"),
         F.avg("total_area").alias("avg_area"))
@@ -253,7 +257,7 @@ def settlement_activity_top(spark: SparkSession, data_dir: str) -> DataFrame:
                       "settlement_type").agg(
         F.count(F.lit(1)).alias("n_listings"),
         F.avg(F.col("days_exposition").isNotNull().cast("double")).alias("share_removed"),
-        F.avg(PRICE_M2).alias("avg_price_m2"), F.avg("total_area").alias("avg_area"),
+        F.avg(price_m2()).alias("avg_price_m2"), F.avg("total_area").alias("avg_area"),
         F.avg("days_exposition").alias("avg_days"))
     top = top_k(agg, [F.col("n_listings").desc()], 15)
     return top.select("settlement_id", "name", "settlement_type", "n_listings", "share_removed",
@@ -279,7 +283,7 @@ def realty_dashboard_mart(spark: SparkSession, data_dir: str,
         levels.append(F.struct(F.lit(level).alias("level_id"),
                                *[c.alias(k) for c, k in zip(keys, MART_KEYS)]))
     cells = ads.select(F.explode(F.array(*levels)).alias("l"), "settlement_id", "days_exposition",
-                       PRICE_M2.alias("price_m2")).select("l.*", "settlement_id",
+                       price_m2().alias("price_m2")).select("l.*", "settlement_id",
                                                           "days_exposition", "price_m2")
     group = ["level_id", *MART_KEYS]
     agg = cells.groupBy(*group).agg(
