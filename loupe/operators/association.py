@@ -34,7 +34,8 @@ def _pearson(x: Column, y: Column) -> Column:
 
 
 def _clip(c: Column) -> Column:
-    return F.greatest(F.lit(-1.0), F.least(F.lit(1.0), c))
+    # least/greatest skip NULLs, so an undefined coefficient must bypass them.
+    return F.when(c.isNotNull(), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), c)))
 
 
 def pearson_pairs(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
