@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from loupe.operators.association import contingency, phik_matrix, spearman_pairs
 from loupe.operators.explore import describe_approx
@@ -80,7 +81,8 @@ def ingest_listings(spark: SparkSession, raw: DataFrame, settlements: DataFrame,
                 mode="overwrite")
     write_table(checked.where(F.col("reason").isNotNull()).select(*cols, "reason"),
                 quarantine_dir, mode="overwrite")
-    schema = SCHEMAS["listings"].add("pub_month", "date")
+    # A new schema: StructType.add would change the shared declared one in place.
+    schema = T.StructType(SCHEMAS["listings"].fields + [T.StructField("pub_month", T.DateType())])
     return load_table(spark, out_dir, "parquet", schema).select(*cols, "pub_month")
 
 

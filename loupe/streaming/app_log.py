@@ -24,6 +24,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from loupe.operators import metrics as M
 from loupe.plans.delivery import EVENT_NAMES, clean_log, daily_kpis_frame, prepare_log
@@ -129,8 +130,9 @@ def incremental_daily_kpis(spark: SparkSession, landing_dir: str, state_dir: str
     log_dir = f"{state_dir}/_applied"
     if _already_applied(spark, log_dir, arrival):
         return False
-    received = spark.read.schema(SCHEMAS["app_events"].add("arrival", "date")) \
-        .option("basePath", landing_dir).parquet(landing_dir)
+    # A new schema: StructType.add would change the shared declared one in place.
+    with_arrival = T.StructType(SCHEMAS["app_events"].fields + [T.StructField("arrival", T.DateType())])
+    received = spark.read.schema(with_arrival).option("basePath", landing_dir).parquet(landing_dir)
     batch = received.where(F.col("arrival") == F.lit(arrival))
     days = _touched_days(batch.where(F.col("user_id").isNotNull())
                          .select(F.to_date("event_ts").alias("day")))

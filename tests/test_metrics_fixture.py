@@ -136,3 +136,11 @@ def test_venn_regions_add_up(spark):
     out = venn_regions({"a": s([1, 2, 3]), "b": s([3, 4]), "c": s([3, 5, 5])}, "id").collect()
     assert sum(r["n"] for r in out) == 5
     assert {(r["in_a"], r["in_b"], r["in_c"]): r["n"] for r in out}[(True, True, True)] == 1
+
+
+def test_jobs_leave_declared_schemas_alone(spark, sf001):
+    from loupe.plans.realty import listings_ingest
+    before = {name: s.simpleString() for name, s in SCHEMAS.items()}
+    listings_ingest(spark, sf001).count()
+    listings_ingest(spark, sf001).count()
+    assert {name: s.simpleString() for name, s in SCHEMAS.items()} == before
