@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from loupe.operators import metrics as M
-from loupe.plans.delivery import EVENT_NAMES, clean_log, daily_kpis_frame, prepare_log
+from loupe.plans.delivery import EVENT_NAMES, clean_log, prepare_log
 from loupe.sources.io import write_table
 from loupe.sources.tables import SCHEMAS
 
@@ -118,40 +118,71 @@ def stream_daily_kpis(spark: SparkSession, landing_dir: str, state_dir: str,
     return spark.read.parquet(kpi_dir).select(*KPI_COLUMNS)
 
 
+def _order_partials(events: DataFrame) -> DataFrame:
+    """Per day, known user and order (NULL for a user-day's other events): its money.
+
+    Unlike the user-day partials of the stream, these keep each order apart,
+    so copies of an order that arrive in different batches still count once
+    when the partials of all batches are combined.
+    """
+    return (events.where(F.col("user_id").isNotNull())
+            .select("day", "user_id", F.when(F.col("is_order"), F.col("order_id")).alias("order_id"),
+                    *[F.when(F.col("is_order"), F.col(m)).alias(m) for m in ("revenue", "commission")])
+            .groupBy("day", "user_id", "order_id")
+            .agg(F.max("revenue").alias("revenue"), F.max("commission").alias("commission")))
+
+
+PARTIAL_SCHEMA = T.StructType([
+    T.StructField("user_id", T.LongType()), T.StructField("order_id", T.LongType()),
+    T.StructField("revenue", T.DecimalType(18, 2)), T.StructField("commission", T.DecimalType(18, 2)),
+    T.StructField("day", T.DateType()), T.StructField("batch", T.DateType())])
+
+
+def _kpis_from_order_partials(parts: DataFrame) -> DataFrame:
+    as_events = parts.withColumn("is_order", F.col("order_id").isNotNull())
+    return M.kpis_from_facts(M.user_day_facts(as_events), ("day",)).select(*KPI_COLUMNS)
+
+
 def incremental_daily_kpis(spark: SparkSession, landing_dir: str, state_dir: str,
                            arrival: date) -> bool:
     """Apply the log files that arrived on ``arrival`` to the daily KPI table.
 
-    The days touched by the batch (late rows reach back a few days) are
-    recomputed from every row received so far and replace their partitions.
-    A record of applied arrival dates makes a rerun a no-op. Returns whether
-    the batch was applied now.
+    Only the batch's own files are read. They are reduced to per-order
+    partials, stored under (day, batch). The days the batch touched (late rows
+    reach back a few days) are then recomputed from the partials of every
+    batch so far, which are read for those days only, and replace their
+    partitions of the KPI table. A record of applied arrival dates makes a
+    rerun a no-op, and a batch stopped before its record is rewritten
+    identically when rerun. Returns whether the batch was applied now.
     """
     log_dir = f"{state_dir}/_applied"
+    partials_dir = f"{state_dir}/partials"
     if _already_applied(spark, log_dir, arrival):
         return False
-    # A new schema: StructType.add would change the shared declared one in place.
-    with_arrival = T.StructType(SCHEMAS["app_events"].fields + [T.StructField("arrival", T.DateType())])
-    received = spark.read.schema(with_arrival).option("basePath", landing_dir).parquet(landing_dir)
-    batch = received.where(F.col("arrival") == F.lit(arrival))
-    days = _touched_days(batch.where(F.col("user_id").isNotNull())
-                         .select(F.to_date("event_ts").alias("day")))
+    # Only this batch's folder and the touched days' partials are listed and
+    # read, so a batch costs the same however long the history grows.
+    landed = spark.read.schema(SCHEMAS["app_events"]).parquet(
+        f"{landing_dir.rstrip('/')}/arrival={arrival.isoformat()}")
+    partials = _order_partials(prepare_log(landed))
+    days = _touched_days(partials)
+    write_table(partials.withColumn("batch", F.lit(arrival)), partials_dir,
+                partition_by=("day", "batch"), mode="overwrite")
     if days:
-        so_far = received.where((F.col("arrival") <= F.lit(arrival))
-                                & (F.col("event_ts") >= F.lit(min(days)).cast("timestamp_ntz"))
-                                & F.to_date("event_ts").isin(*days))
-        write_table(daily_kpis_frame(prepare_log(so_far.drop("arrival"))),
-                    f"{state_dir}/daily_kpis", partition_by=("day",), mode="overwrite")
-    done = spark.range(1).select(F.lit(arrival).alias("arrival"))
-    write_table(done, log_dir, mode="append")
+        parts = (spark.read.schema(PARTIAL_SCHEMA).option("basePath", partials_dir)
+                 .parquet(*[f"{partials_dir}/day={d.isoformat()}" for d in days]).drop("batch"))
+        write_table(_kpis_from_order_partials(parts), f"{state_dir}/daily_kpis",
+                    partition_by=("day",), mode="overwrite")
+    done = spark.range(1).select(F.lit(True).alias("applied"), F.lit(arrival).alias("arrival"))
+    write_table(done, log_dir, partition_by=("arrival",), mode="overwrite")
     return True
 
 
 def _already_applied(spark: SparkSession, log_dir: str, arrival: date) -> bool:
+    # The record of a batch is its own folder, written only when the batch is done.
     try:
-        return spark.read.parquet(log_dir).where(F.col("arrival") == F.lit(arrival)).limit(1) \
-            .count() > 0
-    except Exception as exc:  # nothing applied yet
+        spark.read.schema("applied BOOLEAN").parquet(f"{log_dir}/arrival={arrival.isoformat()}")
+        return True
+    except Exception as exc:
         if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
             return False
         raise
