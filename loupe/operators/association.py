@@ -104,10 +104,11 @@ def contingency(df: DataFrame, row: str, col: str) -> DataFrame:
     expected = F.col("__rt") * F.col("__ct") / F.col("__n").cast("double")
     cells = cells.withColumn("expected", expected).withColumn(
         "contribution", (F.col("observed") - F.col("expected")) ** 2 / F.col("expected"))
-    w = Window.partitionBy()
-    r = F.count(F.lit(1)).over(w) / F.col("__c")
-    out = (cells.withColumn("chi2", F.sum("contribution").over(w))
-                .withColumn("dof", ((r - 1) * (F.col("__c") - 1)).cast("int")))
+    # One row of totals over the cells, attached to every cell.
+    totals = cells.agg(F.sum("contribution").alias("chi2"),
+                       F.count(F.lit(1)).alias("__cells"), F.max("__c").alias("__nc"))
+    out = attach_global(cells, totals).withColumn(
+        "dof", ((F.col("__cells") / F.col("__nc") - 1) * (F.col("__nc") - 1)).cast("int"))
     return (out.withColumn("p_value", chi2_p_upper("chi2", "dof"))
                .select(row, col, "observed", "expected", "contribution", "chi2", "dof", "p_value"))
 

@@ -88,18 +88,13 @@ def kpis_grouping_sets(facts: DataFrame, keys: Sequence[str], sets: Sequence[Seq
     the first key the highest bit.
     """
     keys = list(keys)
-    sets_sql = ", ".join("(" + ", ".join(s) + ")" for s in sets)
-    facts.createOrReplaceTempView("__kpi_facts")
-    spark = facts.sparkSession
-    key_list = ", ".join(keys)
-    out = spark.sql(f"""
-        SELECT CAST(grouping_id({key_list}) AS INT) AS level_id, {key_list},
-               count(DISTINCT {user}) AS dau,
-               count(DISTINCT CASE WHEN orders > 0 THEN {user} END) AS buyers,
-               sum(orders) AS orders, sum(priced_orders) AS __priced,
-               sum({revenue}) AS {revenue}
-        FROM __kpi_facts
-        GROUP BY GROUPING SETS ({sets_sql})""")
+    out = (facts.groupingSets([[F.col(k) for k in level] for level in sets], *keys)
+           .agg(F.grouping_id(*keys).cast("int").alias("level_id"),
+                F.count_distinct(user).alias("dau"),
+                F.count_distinct(F.when(F.col("orders") > 0, F.col(user))).alias("buyers"),
+                F.sum("orders").alias("orders"), F.sum("priced_orders").alias("__priced"),
+                F.sum(revenue).alias(revenue))
+           .select("level_id", *keys, "dau", "buyers", "orders", "__priced", revenue))
     return _kpi_ratios(out, [revenue], revenue)
 
 
