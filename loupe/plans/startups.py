@@ -69,48 +69,76 @@ def startups_conform(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return spark.read.parquet(path).select(*CLEAN_COLUMNS)
 
 
-def merge_latest(spark: SparkSession, batch: DataFrame, table_dir: str, batch_id: str) -> int:
+# Hash buckets of company_id in the merged table; a batch rewrites only its own.
+MERGE_BUCKETS = 64
+
+
+def merge_latest(spark: SparkSession, batch: DataFrame, table_dir: str, batch_id: str,
+                 buckets: int = MERGE_BUCKETS) -> int:
     """Merge one batch of raw records into the clean company table at ``table_dir``.
 
-    The table is a series of snapshots ``v=<n>`` plus a log of merged batches.
-    A company's row is replaced only by a version with a greater
-    ``updated_at``, so batch order does not matter and merging a batch again
-    changes nothing. A stop between writing a snapshot and logging it is
-    repaired by rerunning the batch, which rewrites the same snapshot.
-    Returns the version now current.
+    The table is split into ``buckets`` hash buckets of ``company_id``, each
+    kept as numbered versions ``data/bucket=<b>/v=<n>``, plus a log of which
+    version of each bucket is current. A batch reads only the current versions
+    of the buckets its companies fall in, and writes their next versions, so
+    its cost follows the batch, not the table. A company's row is replaced only
+    by a version with a greater ``updated_at``, so batch order does not matter
+    and merging a batch again changes nothing. New versions are written before
+    the log names them, so a stop in between leaves the table as it was, and
+    rerunning the batch rewrites those same unnamed versions. Returns the
+    number of buckets rewritten.
     """
-    log_dir = f"{table_dir.rstrip('/')}/_batches"
-    current = _current_version(spark, log_dir)
-    incoming = conform_startups(batch)
-    if current is None:
-        merged = incoming
-    else:
-        merged = latest_per_key(
-            spark.read.parquet(f"{table_dir}/v={current}").unionByName(incoming),
-            ["company_id"], ["updated_at"])
-    version = 0 if current is None else current + 1
-    write_table(merged, f"{table_dir}/v={version}", mode="overwrite")
-    entry = spark.range(1).select(F.lit(version).alias("version"), F.lit(batch_id).alias("batch"))
-    write_table(entry, log_dir, mode="append")
-    return version
-
-
-def _current_version(spark: SparkSession, log_dir: str) -> int | None:
+    root = table_dir.rstrip("/")
+    incoming = conform_startups(batch).withColumn("bucket", _bucket("company_id", buckets))
+    touched = sorted(r[0] for r in incoming.select("bucket").distinct().collect())
+    if not touched:
+        return 0
+    current = _current_versions(spark, root)
+    existing = [b for b in touched if b in current]
+    merged = incoming
+    if existing:
+        merged = merged.unionByName(_read_buckets(spark, root, {b: current[b] for b in existing}))
+    merged = latest_per_key(merged, ["company_id"], ["updated_at"])
+    next_version = F.coalesce(
+        F.element_at(F.create_map(*[x for b in existing for x in (F.lit(b), F.lit(current[b] + 1))]),
+                     F.col("bucket")) if existing else F.lit(None), F.lit(0))
+    write_table(merged.withColumn("v", next_version), f"{root}/data",
+                partition_by=("bucket", "v"), mode="overwrite")
+    entries = [(b, current.get(b, -1) + 1, batch_id) for b in touched]
+    log = spark.createDataFrame(entries, "bucket INT, version INT, batch STRING")
+    write_table(log, f"{root}/_versions", mode="append")
+    return len(touched)
+
+
+def _bucket(col: str, buckets: int) -> F.Column:
+    return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int")
+
+
+def _current_versions(spark: SparkSession, root: str) -> dict[int, int]:
+    """Current version per bucket; at most one row per bucket reaches the driver."""
     try:
-        row = spark.read.parquet(log_dir).agg(F.max("version")).first()
+        rows = (spark.read.schema("bucket INT, version INT, batch STRING")
+                .parquet(f"{root}/_versions").groupBy("bucket").agg(F.max("version")).collect())
     except Exception as exc:  # no batch merged yet
         if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return None
+            return {}
         raise
-    return None if row is None or row[0] is None else int(row[0])
+    return {int(b): int(v) for b, v in rows}
+
+
+def _read_buckets(spark: SparkSession, root: str, versions: dict[int, int]) -> DataFrame:
+    paths = [f"{root}/data/bucket={b}/v={v}" for b, v in sorted(versions.items())]
+    return (spark.read.option("basePath", f"{root}/data").parquet(*paths)
+            .drop("v").withColumn("bucket", F.col("bucket").cast("int")))
 
 
 def read_merged(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The current snapshot of a table maintained by :func:`merge_latest`."""
-    version = _current_version(spark, f"{table_dir.rstrip('/')}/_batches")
-    if version is None:
+    """The current rows of a table maintained by :func:`merge_latest`."""
+    root = table_dir.rstrip("/")
+    current = _current_versions(spark, root)
+    if not current:
         raise FileNotFoundError(f"no batch merged into {table_dir}")
-    return spark.read.parquet(f"{table_dir}/v={version}")
+    return _read_buckets(spark, root, current).drop("bucket")
 
 
 def startups_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
