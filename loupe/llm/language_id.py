@@ -12,7 +12,7 @@ from itertools import combinations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loupe.llm.tables import read_corpus
@@ -98,26 +98,26 @@ class LanguageModel:
 def fit_languages(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                   lang_col: str = "lang", per_language: int = 400,
                   families: dict[str, str] = FAMILIES) -> LanguageModel | None:
-    """Fit on at most ``per_language`` documents of each language, picked by a hash of the id.
+    """Fit on about ``per_language`` documents of each language, picked by a hash of the id.
 
-    Rows without text or language are ignored; None if nothing is left.
+    At most ``per_language`` times the number of languages are used. Rows
+    without text or language are ignored; None if nothing is left.
     """
-    rows = labelled.select(F.xxhash64(F.col(f"`{id_col}`")).alias("_h"), F.col(f"`{text_col}`").alias("_t"),
+    rows = labelled.select(F.pmod(F.xxhash64(F.col(f"`{id_col}`")), F.lit(1 << 30)).alias("_h"),
+                           F.col(f"`{text_col}`").alias("_t"),
                            F.col(f"`{lang_col}`").alias("_lang")).where("_t is not null and _lang is not null")
-    nearest = F.row_number().over(Window.partitionBy("_lang").orderBy("_h"))
-    limits = (rows.select("_lang", "_h").withColumn("_r", nearest).where(F.col("_r") <= per_language)
-              .groupBy("_lang").agg(F.max("_h")).collect())
-    if not limits:
+    counts = rows.groupBy("_lang").count().collect()
+    if not counts:
         return None
     chosen = F.lit(False)
-    for lang, last in limits:
-        chosen = chosen | ((F.col("_lang") == lang) & (F.col("_h") <= last))
+    for lang, n in counts:
+        chosen = chosen | ((F.col("_lang") == lang) & (F.col("_h") < int((1 << 30) * per_language / n)))
 
     @F.pandas_udf("binary")
     def vectors(texts: pd.Series) -> pd.Series:
         return texts.map(lambda t: trigram_vector(t).tobytes())
 
-    sample = rows.where(chosen).select("_lang", vectors("_t").alias("v")).limit(per_language * len(limits)).toPandas()
+    sample = rows.where(chosen).select("_lang", vectors("_t").alias("v")).limit(per_language * len(counts)).toPandas()
     x = np.frombuffer(b"".join(sample["v"]), np.float32).reshape(-1, BINS).astype(float)
     return LanguageModel(x, sample["_lang"].to_numpy(object), families)
 
