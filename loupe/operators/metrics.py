@@ -160,27 +160,6 @@ def month_age(later: Column, earlier: Column) -> Column:
     return (F.year(later) - F.year(earlier)) * 12 + (F.month(later) - F.month(earlier))
 
 
-def cohort_ltv_curve(cohorts: DataFrame, orders: DataFrame, user: str, cohort: str,
-                     age: str, revenue: str, max_age: int) -> DataFrame:
-    """Cumulative revenue per user of each cohort for ages 0..``max_age``.
-
-    ``cohorts`` has one row per user with its ``cohort``; ``orders`` carries
-    ``user``, ``age`` and ``revenue``. The age grid is generated per cohort, so
-    ages without orders still get a row.
-    """
-    size = cohorts.groupBy(cohort).agg(F.count(F.lit(1)).alias("cohort_size"))
-    rev = (orders.join(cohorts, user)
-           .groupBy(cohort, age).agg(F.sum(revenue).alias("__rev")))
-    grid = size.withColumn(age, F.explode(F.sequence(F.lit(0), F.lit(max_age))))
-    w = Window.partitionBy(cohort).orderBy(age).rowsBetween(Window.unboundedPreceding, 0)
-    zero = F.lit(0).cast("decimal(28,2)")
-    return (grid.join(rev, [cohort, age], "left")
-            .withColumn("revenue_to_age",
-                        F.coalesce(F.sum("__rev").over(w), zero).cast("decimal(28,2)"))
-            .withColumn("ltv", F.col("revenue_to_age").cast("double") / F.col("cohort_size"))
-            .drop("__rev"))
-
-
 def retention(active: DataFrame, user: str, period: str, max_age: int,
               step: str = "day", pooled: bool = False) -> DataFrame:
     """Share of users active exactly N periods after their first period.

@@ -110,24 +110,6 @@ def categorize(value: Column, bands: Mapping[str, tuple[float, float]]) -> Colum
     return expr
 
 
-def percentile_bounds(df: DataFrame, bounds: Mapping[str, tuple[str, float]],
-                      by: Sequence[str] = ()) -> DataFrame:
-    """One row (per group) with named exact percentiles of several columns.
-
-    ``bounds`` maps an output name to (column, probability).
-    """
-    result = None
-    for name, (col, p) in bounds.items():
-        part = exact_percentiles_wide(df, col, {name: p}, by)
-        if result is None:
-            result = part
-        elif by:
-            result = null_safe_join(result, part, list(by), "full")
-        else:
-            result = result.crossJoin(part)
-    return result
-
-
 def filter_within(df: DataFrame, limits: Sequence[tuple[str, str | None, str | None]],
                   stats: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Keep rows whose values lie within inclusive bounds from ``stats``; NULLs kept.

@@ -250,8 +250,8 @@ def events_period_extract(spark: SparkSession, data_dir: str,
     groups outside the period.
     """
     raw = read_table(spark, data_dir, "app_events")
-    period = raw.where((F.col("event_ts") >= F.lit(start).cast("timestamp_ntz"))
-                       & (F.col("event_ts") < F.lit(end).cast("timestamp_ntz"))
+    period = raw.where((F.col("event_ts") >= F.lit(start.isoformat()).cast("timestamp_ntz"))
+                       & (F.col("event_ts") < F.lit(end.isoformat()).cast("timestamp_ntz"))
                        & F.col("order_id").isNotNull())
     ev = prepare_log(period).where(F.col("is_order"))
     return (ev.select("order_id", "event_id", "user_id", "event_ts",
@@ -259,15 +259,19 @@ def events_period_extract(spark: SparkSession, data_dir: str,
               .dropDuplicates(["event_id"]))
 
 
+def normalised_log(events: DataFrame) -> DataFrame:
+    """The log with normalised name and city, ``day`` and ``late``; copies stay."""
+    return events.withColumns({
+        "event_name": canonical_token("event_name"),
+        "city": canonical_text("city"),
+        "day": F.to_date("event_ts"),
+        "late": F.col("received_ts") > F.col("event_ts") + F.expr("INTERVAL 1 HOUR"),
+    })
+
+
 def clean_log(events: DataFrame) -> DataFrame:
-    """One row per event_id with normalised name and city, ``day`` and ``late``."""
-    return (events.dropDuplicates(["event_id"])
-            .withColumns({
-                "event_name": canonical_token("event_name"),
-                "city": canonical_text("city"),
-                "day": F.to_date("event_ts"),
-                "late": F.col("received_ts") > F.col("event_ts") + F.expr("INTERVAL 1 HOUR"),
-            }))
+    """One row per event_id of the normalised log."""
+    return normalised_log(events.dropDuplicates(["event_id"]))
 
 
 CLEAN_COLUMNS = ["event_id", "user_id", "event_ts", "received_ts", "event_name", "page_url",
@@ -457,10 +461,11 @@ def events_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Event ids stored more than once, whether the copies are identical, their day.
 
     Rows are compared through two independent 64- and 32-bit hashes of all
-    columns, so the shuffle carries a few numbers per row, not whole rows.
+    columns, so the shuffle carries a few numbers per row, not whole rows. A
+    hash skips NULLs, so which columns are NULL is hashed as well.
     """
     raw = read_table(spark, data_dir, "app_events")
-    cols = [F.col(c) for c in raw.columns]
+    cols = [x for c in raw.columns for x in (F.col(c), F.col(c).isNull())]
     row = F.struct(F.xxhash64(*cols).alias("h1"), F.hash(*cols).alias("h2"))
     per_id = (raw.groupBy("event_id")
               .agg(F.count(F.lit(1)).alias("n_rows"), F.min(row).alias("__lo"),

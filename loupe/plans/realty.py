@@ -25,7 +25,7 @@ from loupe.sources.tables import SCHEMAS, read_table
 
 def price_m2() -> F.Column:
     """Price per square metre of an advert."""
-    return F.col("last_price") / F.col("total_area")
+    return F.try_divide(F.col("last_price"), F.col("total_area"))
 
 
 def adverts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,7 +78,7 @@ def ingest_listings(spark: SparkSession, raw: DataFrame, settlements: DataFrame,
     good = (checked.where(F.col("reason").isNull()).drop("reason")
             .withColumn("pub_month", F.trunc("first_day_exposition", "month")))
     write_table(good.select(*cols, "pub_month"), out_dir, partition_by=("pub_month",),
-                mode="overwrite")
+                mode="overwrite", whole_table=True)
     write_table(checked.where(F.col("reason").isNotNull()).select(*cols, "reason"),
                 quarantine_dir, mode="overwrite")
     # A new schema: StructType.add would change the shared declared one in place.

@@ -302,8 +302,7 @@ def participant_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         .alias("late_registered"),
         F.count_if(F.col("__groups") > 1).alias("both_groups"),
         F.count_if(F.col("__other").isNotNull()).alias("in_other_test"),
-        F.count_if(known & (F.col("region") == "EU")
-                   & (F.to_date("first_date") < F.lit(REGISTRATION_CUTOFF))).alias("__eu_in"))
+        F.count_if(known & (F.col("region") == "EU")).alias("__eu_in"))
     eu_pool = users.where((F.col("region") == "EU")
                           & (F.to_date("first_date") < F.lit(REGISTRATION_CUTOFF))) \
         .agg(F.count(F.lit(1)).alias("__eu_pool"))
@@ -320,7 +319,7 @@ def participant_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def reading_hours_hypothesis(spark: SparkSession, data_dir: str,
                              city_a: str = "Verhnegorsk", city_b: str = "Novolinsk") -> DataFrame:
     """Welch test of reading time between two cities; users seen in both are excluded."""
-    rows = read_table(spark, data_dir, "reading_activity").dropDuplicates(["user_id", "city"])
+    rows = read_table(spark, data_dir, "reading_activity").distinct()
     per_user = rows.groupBy("user_id").agg(
         F.count_distinct("city").alias("__cities"), F.max("city").alias("city"),
         F.sum("hours").alias("hours"), F.count("hours").alias("__with_hours"))

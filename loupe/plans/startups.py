@@ -85,27 +85,29 @@ def merge_latest(spark: SparkSession, batch: DataFrame, table_dir: str, batch_id
     by a version with a greater ``updated_at``, so batch order does not matter
     and merging a batch again changes nothing. New versions are written before
     the log names them, so a stop in between leaves the table as it was, and
-    rerunning the batch rewrites those same unnamed versions. Returns the
-    number of buckets rewritten.
+    rerunning the batch rewrites those same unnamed versions. A table keeps the
+    number of buckets it began with; another one is refused. Returns the number
+    of buckets rewritten.
     """
     root = table_dir.rstrip("/")
     incoming = conform_startups(batch).withColumn("bucket", _bucket("company_id", buckets))
     touched = sorted(r[0] for r in incoming.select("bucket").distinct().collect())
     if not touched:
         return 0
-    current = _current_versions(spark, root)
+    current = _current_versions(spark, root, buckets)
     existing = [b for b in touched if b in current]
-    merged = incoming
+    merged = incoming.withColumn("stored", F.lit(False))
     if existing:
-        merged = merged.unionByName(_read_buckets(spark, root, {b: current[b] for b in existing}))
-    merged = latest_per_key(merged, ["company_id"], ["updated_at"])
+        kept = _read_buckets(spark, root, {b: current[b] for b in existing})
+        merged = merged.unionByName(kept.withColumn("stored", F.lit(True)))
+    merged = latest_per_key(merged, ["company_id"], ["updated_at", "stored"]).drop("stored")
     next_version = F.coalesce(
         F.element_at(F.create_map(*[x for b in existing for x in (F.lit(b), F.lit(current[b] + 1))]),
                      F.col("bucket")) if existing else F.lit(None), F.lit(0))
     write_table(merged.withColumn("v", next_version), f"{root}/data",
                 partition_by=("bucket", "v"), mode="overwrite")
-    entries = [(b, current.get(b, -1) + 1, batch_id) for b in touched]
-    log = spark.createDataFrame(entries, "bucket INT, version INT, batch STRING")
+    entries = [(b, current.get(b, -1) + 1, batch_id, buckets) for b in touched]
+    log = spark.createDataFrame(entries, VERSION_SCHEMA)
     write_table(log, f"{root}/_versions", mode="append")
     return len(touched)
 
@@ -114,16 +116,21 @@ def _bucket(col: str, buckets: int) -> F.Column:
     return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int")
 
 
-def _current_versions(spark: SparkSession, root: str) -> dict[int, int]:
+VERSION_SCHEMA = "bucket INT, version INT, batch STRING, buckets INT"
+
+
+def _current_versions(spark: SparkSession, root: str, buckets: int | None = None) -> dict[int, int]:
     """Current version per bucket; at most one row per bucket reaches the driver."""
     try:
-        rows = (spark.read.schema("bucket INT, version INT, batch STRING")
-                .parquet(f"{root}/_versions").groupBy("bucket").agg(F.max("version")).collect())
+        rows = (spark.read.schema(VERSION_SCHEMA).parquet(f"{root}/_versions")
+                .groupBy("bucket").agg(F.max("version"), F.max("buckets")).collect())
     except Exception as exc:  # no batch merged yet
         if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
             return {}
         raise
-    return {int(b): int(v) for b, v in rows}
+    if buckets is not None and any(n != buckets for _, _, n in rows):
+        raise ValueError(f"{root} has {rows[0][2]} buckets, not {buckets}")
+    return {int(b): int(v) for b, v, _ in rows}
 
 
 def _read_buckets(spark: SparkSession, root: str, versions: dict[int, int]) -> DataFrame:

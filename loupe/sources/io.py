@@ -26,18 +26,24 @@ def load_table(spark: SparkSession, path: str, fmt: str = "parquet",
 
 
 def write_table(df: DataFrame, path: str, fmt: str = "parquet",
-                partition_by: Sequence[str] = (), mode: str = "error", **options: str) -> str:
+                partition_by: Sequence[str] = (), mode: str = "error", whole_table: bool = False,
+                **options: str) -> str:
     """Write ``df`` to ``path``; ``mode="error"`` refuses to touch an existing target.
 
     With ``mode="overwrite"`` and ``partition_by``, only the partitions present
     in ``df`` are replaced (dynamic partition overwrite), so rerunning a job for
-    some days leaves the other days alone.
+    some days leaves the other days alone. ``whole_table`` replaces all of them.
+    Rows are gathered by partition first, in pieces of a size that AQE picks, so
+    the number of files follows the data, not the number of tasks.
     """
     if fmt not in _FORMATS:
         raise ValueError(f"unsupported format {fmt!r}")
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.format(fmt).mode(mode).options(**_format_options(fmt, read=False), **options)
     if partition_by:
-        writer = writer.partitionBy(*partition_by).option("partitionOverwriteMode", "dynamic")
+        writer = writer.partitionBy(*partition_by).option(
+            "partitionOverwriteMode", "static" if whole_table else "dynamic")
     writer.save(path)
     return path
 
@@ -47,9 +53,10 @@ def _format_options(fmt: str, read: bool) -> dict[str, str]:
     # unchanged: microsecond timestamps, and NULL kept apart from empty text.
     if fmt == "csv":
         opts = {"header": "true", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
-                "nullValue": "\\N", "emptyValue": '""', "escape": '"', "multiLine": "true"}
+                "nullValue": "\\N", "escape": '"', "multiLine": "true",
+                "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
         if read:
-            opts["mode"] = "FAILFAST"
+            opts |= {"mode": "FAILFAST", "emptyValue": ""}
         return opts
     if fmt == "json":
         opts = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "ignoreNullFields": "false"}

@@ -8,7 +8,7 @@ Files of the log land in a folder over time (one folder per arrival date,
   ``dropDuplicatesWithinWatermark`` on the arrival time, so the state holds
   only the ids seen within the lateness allowance, not every id ever seen.
 * :func:`stream_daily_kpis` - the daily dashboard table maintained from the
-  same stream: each micro-batch stores per-user-day partial figures and
+  same stream: each micro-batch stores partial figures per order and
   recomputes only the days it touched.
 * :func:`incremental_daily_kpis` - the same table driven by discrete arrival
   batches (one arrival date per run) with a record of batches done.
@@ -20,6 +20,7 @@ batch that produced them, so replaying a batch rewrites the same files.
 
 from __future__ import annotations
 
+import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from loupe.operators import metrics as M
-from loupe.plans.delivery import EVENT_NAMES, clean_log, prepare_log
+from loupe.plans.delivery import EVENT_NAMES, normalised_log, prepare_log
 from loupe.sources.io import write_table
 from loupe.sources.tables import SCHEMAS
 
@@ -53,37 +54,44 @@ def _deduplicated(stream: DataFrame) -> DataFrame:
                   .drop("__arrived"))
 
 
+def _warn_of_late_rows(query) -> int:
+    """Log and return how many rows came too late to be checked for copies and were left out."""
+    late = sum(int(op["numRowsDroppedByWatermark"]) for progress in query.recentProgress
+               for op in progress["stateOperators"])
+    if late:
+        logging.getLogger(__name__).warning(
+            "%d rows arrived over %s behind the newest and were left out", late, DEDUP_WINDOW)
+    return late
+
+
 def stream_clean_log(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str,
                      files_per_batch: int = 1) -> DataFrame:
     """Ingest landed log files in arrival order into a day-partitioned clean table.
 
-    Runs until the files present now are processed (``availableNow``), then
-    returns the table. Restarting with the same ``checkpoint_dir`` resumes
-    after the last committed batch; the file sink's own log makes every batch
-    appear exactly once.
+    Rows with an unknown event name go to a table beside it, whose path ends
+    in ``_quarantine``. Runs until the files present now are processed
+    (``availableNow``), then returns the clean table. Restarting with the same
+    ``checkpoint_dir`` resumes after the last committed batch; each batch
+    writes partitions of its own, so one that is repeated replaces itself.
     """
-    clean = clean_log(_deduplicated(_arrivals(spark, landing_dir, files_per_batch)))
-    query = (clean.where(F.col("event_name").isin(*EVENT_NAMES)).select(*STREAM_COLUMNS)
-             .writeStream.format("parquet").outputMode("append").partitionBy("day")
+    known = F.coalesce(F.col("event_name").isin(*EVENT_NAMES), F.lit(False))
+    quarantine_dir = out_dir.rstrip("/") + "_quarantine"
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.withColumn("batch", F.lit(batch_id)).persist()
+        write_table(rows.where(known), out_dir, partition_by=("day", "batch"), mode="overwrite")
+        write_table(rows.where(~known), quarantine_dir, partition_by=("day", "batch"), mode="overwrite")
+        rows.unpersist()
+
+    clean = normalised_log(_deduplicated(_arrivals(spark, landing_dir, files_per_batch)))
+    query = (clean.select(*STREAM_COLUMNS).writeStream.foreachBatch(write_batch)
              .option("checkpointLocation", checkpoint_dir)
-             .trigger(availableNow=True).start(out_dir))
+             .trigger(availableNow=True).start())
     query.awaitTermination()
+    _warn_of_late_rows(query)
     return spark.read.parquet(out_dir).select(*STREAM_COLUMNS)
 
 
-def _partials(events: DataFrame) -> DataFrame:
-    """Per day and known user: distinct orders, priced orders, revenue, commission."""
-    return M.user_day_facts(events)
-
-
-def _kpis_for_days(spark: SparkSession, partials_dir: str, days: list[date]) -> DataFrame:
-    parts = spark.read.parquet(partials_dir).where(F.col("day").isin(*days))
-    facts = parts.groupBy("day", "user_id").agg(
-        F.sum("orders").alias("orders"), F.sum("priced_orders").alias("priced_orders"),
-        F.sum("revenue").alias("revenue"), F.sum("commission").alias("commission"))
-    return M.kpis_from_facts(facts, ("day",)).select(*KPI_COLUMNS)
-
-
 def _touched_days(df: DataFrame) -> list[date]:
     # A batch reaches back at most the lateness allowance, so this is a handful
     # of dates, never the data itself.
@@ -94,36 +102,26 @@ def stream_daily_kpis(spark: SparkSession, landing_dir: str, state_dir: str,
                       files_per_batch: int = 1) -> DataFrame:
     """Keep the daily KPI table current from the log stream; returns the table.
 
-    Each micro-batch of deduplicated events is reduced to per-user-day
-    partials, stored under (day, batch); the days it touched are then
-    recomputed from all their partials and replace those days in the KPI table.
+    Each micro-batch of deduplicated events updates the days it touched, see
+    :func:`_update_days`.
     """
-    partials_dir = f"{state_dir}/partials"
-    kpi_dir = f"{state_dir}/daily_kpis"
-
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        events = prepare_log(batch)
-        partials = _partials(events).withColumn("batch", F.lit(batch_id))
-        write_table(partials, partials_dir, partition_by=("day", "batch"), mode="overwrite")
-        days = _touched_days(events.where(F.col("user_id").isNotNull()))
-        if days:
-            write_table(_kpis_for_days(spark, partials_dir, days), kpi_dir,
-                        partition_by=("day",), mode="overwrite")
+        _update_days(spark, batch, state_dir, str(batch_id))
 
     query = (_deduplicated(_arrivals(spark, landing_dir, files_per_batch))
              .writeStream.foreachBatch(apply_batch)
              .option("checkpointLocation", f"{state_dir}/checkpoint")
              .trigger(availableNow=True).start())
     query.awaitTermination()
-    return spark.read.parquet(kpi_dir).select(*KPI_COLUMNS)
+    _warn_of_late_rows(query)
+    return read_kpi_table(spark, state_dir)
 
 
 def _order_partials(events: DataFrame) -> DataFrame:
     """Per day, known user and order (NULL for a user-day's other events): its money.
 
-    Unlike the user-day partials of the stream, these keep each order apart,
-    so copies of an order that arrive in different batches still count once
-    when the partials of all batches are combined.
+    Each order stays apart, so events of one order that arrive in different
+    batches still count once when the partials of all batches are combined.
     """
     return (events.where(F.col("user_id").isNotNull())
             .select("day", "user_id", F.when(F.col("is_order"), F.col("order_id")).alias("order_id"),
@@ -132,10 +130,29 @@ def _order_partials(events: DataFrame) -> DataFrame:
             .agg(F.max("revenue").alias("revenue"), F.max("commission").alias("commission")))
 
 
+def _update_days(spark: SparkSession, events: DataFrame, state_dir: str, batch: str) -> None:
+    """Store a batch's order partials and recompute the days it touched.
+
+    Partials lie under (day, batch). Only the touched days' folders are listed
+    and read, so a batch costs the same however long the history grows.
+    """
+    partials_dir = f"{state_dir}/partials"
+    partials = _order_partials(prepare_log(events)).persist()
+    days = _touched_days(partials)
+    write_table(partials.withColumn("batch", F.lit(batch)), partials_dir,
+                partition_by=("day", "batch"), mode="overwrite")
+    partials.unpersist()
+    if days:
+        parts = (spark.read.schema(PARTIAL_SCHEMA).option("basePath", partials_dir)
+                 .parquet(*[f"{partials_dir}/day={d.isoformat()}" for d in days]).drop("batch"))
+        write_table(_kpis_from_order_partials(parts), f"{state_dir}/daily_kpis",
+                    partition_by=("day",), mode="overwrite")
+
+
 PARTIAL_SCHEMA = T.StructType([
     T.StructField("user_id", T.LongType()), T.StructField("order_id", T.LongType()),
     T.StructField("revenue", T.DecimalType(18, 2)), T.StructField("commission", T.DecimalType(18, 2)),
-    T.StructField("day", T.DateType()), T.StructField("batch", T.DateType())])
+    T.StructField("day", T.DateType()), T.StructField("batch", T.StringType())])
 
 
 def _kpis_from_order_partials(parts: DataFrame) -> DataFrame:
@@ -156,22 +173,11 @@ def incremental_daily_kpis(spark: SparkSession, landing_dir: str, state_dir: str
     identically when rerun. Returns whether the batch was applied now.
     """
     log_dir = f"{state_dir}/_applied"
-    partials_dir = f"{state_dir}/partials"
     if _already_applied(spark, log_dir, arrival):
         return False
-    # Only this batch's folder and the touched days' partials are listed and
-    # read, so a batch costs the same however long the history grows.
     landed = spark.read.schema(SCHEMAS["app_events"]).parquet(
         f"{landing_dir.rstrip('/')}/arrival={arrival.isoformat()}")
-    partials = _order_partials(prepare_log(landed))
-    days = _touched_days(partials)
-    write_table(partials.withColumn("batch", F.lit(arrival)), partials_dir,
-                partition_by=("day", "batch"), mode="overwrite")
-    if days:
-        parts = (spark.read.schema(PARTIAL_SCHEMA).option("basePath", partials_dir)
-                 .parquet(*[f"{partials_dir}/day={d.isoformat()}" for d in days]).drop("batch"))
-        write_table(_kpis_from_order_partials(parts), f"{state_dir}/daily_kpis",
-                    partition_by=("day",), mode="overwrite")
+    _update_days(spark, landed, state_dir, arrival.isoformat())
     done = spark.range(1).select(F.lit(True).alias("applied"), F.lit(arrival).alias("arrival"))
     write_table(done, log_dir, partition_by=("arrival",), mode="overwrite")
     return True
