@@ -101,6 +101,25 @@ def fill_with_median(df: DataFrame, col: str, by: Sequence[str] = (),
     return out.withColumn(col, F.coalesce(F.col(col), fill)).drop("__all", "__grp")
 
 
+def fill_with_mean(df: DataFrame, col: str, by: Sequence[str]) -> DataFrame:
+    """Fill NULLs in ``col`` with the mean of the group, else of all rows; the column becomes double."""
+    groups = df.groupBy(*by).agg(F.avg(col).alias("__grp"))
+    out = attach_global(null_safe_join(df, groups, by, "left"), df.agg(F.avg(col).alias("__all")))
+    return out.withColumn(col, F.coalesce(F.col(col).cast("double"), "__grp", "__all")).drop("__grp", "__all")
+
+
+def fill_with_mode(df: DataFrame, col: str, by: Sequence[str]) -> DataFrame:
+    """Fill NULLs in ``col`` with the group's most frequent value, else that of all rows.
+
+    Of equally frequent values the smallest is taken.
+    """
+    counts = df.where(F.col(col).isNotNull()).groupBy(*by, col).agg(F.count(F.lit(1)).alias("__n"))
+    overall = counts.groupBy(col).agg(F.sum("__n").alias("__n"))
+    usual = lambda name: F.min(F.struct(-F.col("__n"), F.col(col).alias("v")))["v"].alias(name)
+    out = attach_global(null_safe_join(df, counts.groupBy(*by).agg(usual("__grp")), by, "left"), overall.agg(usual("__all")))
+    return out.withColumn(col, F.coalesce(col, "__grp", "__all")).drop("__grp", "__all")
+
+
 def categorize(value: Column, bands: Mapping[str, tuple[float, float]]) -> Column:
     """Label of the half-open band [lo, hi) containing ``value``; NULL outside all bands."""
     expr = None

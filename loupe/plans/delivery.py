@@ -18,7 +18,9 @@ from pyspark.sql import functions as F
 from loupe.functions.stats import holm_adjust, normal_p_two_sided, normal_quantile
 from loupe.functions.text import canonical_text, canonical_token
 from loupe.operators import metrics as M
+from loupe.operators.combine import merge_tables
 from loupe.operators.keys import attach_global, null_safe_join
+from loupe.operators.prepare import latest_per_key
 from loupe.operators.quantiles import exact_percentiles_wide
 from loupe.operators.reporting import calendar, metric_trend, pivot_table, top_k
 from loupe.session import scratch_path
@@ -167,6 +169,25 @@ def retention_pooled(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select(F.col("age").cast("int").alias("age"), "eligible", "retained", "retention")
 
 
+def retention_rolling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each daily cohort active on day N, and on day N or any later day."""
+    active = _active_days(spark, data_dir)
+    users = active.groupBy("user_id").agg(F.min("day").alias("cohort"), F.max("day").alias("__last"))
+    by_age = lambda df, day, n: (df.groupBy("cohort", F.datediff(day, "cohort").alias("age"))
+                                 .agg(F.count(F.lit(1)).alias(n)))
+    end = read_table(spark, data_dir, "app_events").agg(F.max(F.to_date("event_ts")).alias("__end"))
+    grid = (attach_global(users.groupBy("cohort").agg(F.count(F.lit(1)).alias("cohort_size")), end)
+            .select("cohort", "cohort_size", F.explode(F.sequence(F.lit(0), F.datediff("__end", "cohort"))).alias("age")))
+    onwards = Window.partitionBy("cohort").orderBy(F.col("age").desc()).rowsBetween(Window.unboundedPreceding, 0)
+    out = (grid.join(by_age(active.join(users, "user_id"), "day", "retained"), ["cohort", "age"], "left")
+           .join(by_age(users, "__last", "__left"), ["cohort", "age"], "left")
+           .withColumn("retained", F.coalesce("retained", F.lit(0)))
+           .withColumn("retained_rolling", F.coalesce(F.sum("__left").over(onwards), F.lit(0))))
+    return out.select("cohort", "age", "cohort_size", "retained", "retained_rolling",
+                      (F.col("retained") / F.col("cohort_size")).alias("retention"),
+                      (F.col("retained_rolling") / F.col("cohort_size")).alias("rolling_retention"))
+
+
 def revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gap-filled daily revenue with change, running total and 7-day moving mean."""
     ev = app_log(spark, data_dir)
@@ -221,12 +242,9 @@ def restaurant_join_check(spark: SparkSession, data_dir: str) -> DataFrame:
     a non-unique key would silently multiply events.
     """
     rest = read_table(spark, data_dir, "restaurants").select("rest_id")
-    dupes = rest.groupBy("rest_id").count().where("count > 1").limit(1).count()
-    if dupes:
-        raise ValueError("rest_id is not unique in restaurants")
     ev = (app_log(spark, data_dir).where(F.col("rest_id").isNotNull())
           .select("event_id", "name", "rest_id").distinct())
-    marked = ev.join(rest.withColumn("__hit", F.lit(True)), "rest_id", "left")
+    marked = merge_tables(ev, rest.withColumn("__hit", F.lit(True)), ["rest_id"], "left", validate="many_to_one")
     per_name = (marked.groupBy(F.col("name").alias("event_name"))
                 .agg(F.count(F.lit(1)).alias("n_events"),
                      F.count("__hit").alias("n_matched"),
@@ -239,6 +257,64 @@ def restaurant_join_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return per_name.unionByName(unused)
 
 
+def order_facts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every order with its restaurant and its number in the customer's history, as a table.
+
+    An order's first event counts. A customer's orders are numbered day by day
+    and shifted by those of earlier days, so a corporate account with much of
+    the log is spread over its days. Raises ``ValueError`` before writing when
+    ``rest_id`` repeats in ``restaurants``.
+    """
+    events = (app_log(spark, data_dir).where(F.col("is_order"))
+              .select("order_id", "event_ts", "event_id", "user_id", F.col("city_key").alias("city"),
+                      "rest_id", "revenue", "commission", "day"))
+    orders = latest_per_key(events, ["order_id"], ["event_ts", "event_id"], latest=False)
+    known = orders.where(F.col("user_id").isNotNull())
+    earlier = Window.partitionBy("user_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    shift = (known.groupBy("user_id", "day").agg(F.count(F.lit(1)).alias("__n"))
+             .select("user_id", "day", F.coalesce(F.sum("__n").over(earlier), F.lit(0)).alias("__before")))
+    of_day = F.row_number().over(Window.partitionBy("user_id", "day").orderBy("event_ts", "order_id"))
+    numbered = (known.withColumn("order_no", of_day).join(shift, ["user_id", "day"])
+                .withColumn("order_no", F.col("order_no") + F.col("__before")).drop("__before"))
+    unknown = orders.where(F.col("user_id").isNull()).withColumn("order_no", F.lit(None).cast("long"))
+    places = read_table(spark, data_dir, "restaurants").select(
+        "rest_id", "chain", "cuisine", F.col("city").alias("rest_city"), F.lit(True).alias("__found"))
+    out = merge_tables(numbered.unionByName(unknown), places, ["rest_id"], "left", validate="many_to_one").select(
+        "order_id", "event_id", "user_id", F.col("event_ts").alias("ordered_at"), "city", "rest_id", "chain",
+        "cuisine", "rest_city", F.coalesce("__found", F.lit(False)).alias("rest_found"), "revenue", "commission", "order_no")
+    return _write_read(out, spark, out_dir, "order_facts")
+
+
+def app_sessions(spark: SparkSession, data_dir: str, gap_minutes: int = 30) -> DataFrame:
+    """Visits: runs of a known user's events with at most ``gap_minutes`` between them.
+
+    Events are compared within a day; a small table of each user's days tells
+    when the day before ended and which visit was open, so no task needs a
+    user's whole history.
+    """
+    events = (app_log(spark, data_dir).where(F.col("user_id").isNotNull()).dropDuplicates(["event_id"])
+              .select("user_id", "day", "event_ts", "event_id", F.when(F.col("is_order"), F.col("order_id")).alias("order_id"),
+                      F.when(F.col("is_order"), F.col("revenue")).alias("revenue")))
+    days = events.groupBy("user_id", "day").agg(F.max("event_ts").alias("__end"))
+    by_day = Window.partitionBy("user_id").orderBy("day")
+    days = days.select("user_id", "day", F.lag("__end").over(by_day).alias("__before"))
+    inside = Window.partitionBy("user_id", "day").orderBy("event_ts", "event_id")
+    previous = F.coalesce(F.lag("event_ts").over(inside), "__before")
+    marked = events.join(days, ["user_id", "day"]).withColumn("__previous", previous)
+    starts = F.col("__previous").isNull() | (F.col("event_ts") > F.col("__previous") + F.expr(f"INTERVAL {gap_minutes} MINUTES"))
+    marked = marked.withColumn("started_at", F.last(F.when(starts, F.col("event_ts")), ignorenulls=True).over(inside))
+    # Events before a day's first start belong to the visit that the last day left open.
+    open_visit = (marked.groupBy("user_id", "day").agg(F.max("started_at").alias("__start"))
+                  .select("user_id", "day", F.last("__start", ignorenulls=True).over(
+                      by_day.rowsBetween(Window.unboundedPreceding, -1)).alias("__open")))
+    visits = marked.join(open_visit, ["user_id", "day"]).withColumn("started_at", F.coalesce("started_at", "__open"))
+    zero = F.lit(0).cast("decimal(28,2)")
+    return visits.groupBy("user_id", "started_at").agg(
+        F.max("event_ts").alias("ended_at"), F.count(F.lit(1)).alias("n_events"),
+        F.count_distinct("order_id").alias("orders"),
+        F.coalesce(F.sum("revenue").cast("decimal(28,2)"), zero).alias("revenue"))
+
+
 # --- Extracts and exports ---------------------------------------------------
 
 def events_period_extract(spark: SparkSession, data_dir: str,
@@ -375,6 +451,23 @@ def ltv_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
                       .alias("commission_per_user"))
 
 
+def channel_ltv_to_cac(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Commission earned from each channel's new users of a month against what the channel cost."""
+    users = (_user_profile(app_log(spark, data_dir))
+             .groupBy(canonical_token("source").alias("source"), F.trunc("event_ts", "month").alias("month"))
+             .agg(F.count(F.lit(1)).alias("users"), F.sum("commission").alias("commission")))
+    spend = (read_table(spark, data_dir, "ad_spend").dropDuplicates(["spend_id"])
+             .groupBy(canonical_token("source").alias("source"), F.trunc("day", "month").alias("month"))
+             .agg(F.coalesce(F.sum("cost"), F.lit(0)).alias("spend")))
+    # Stacked, not joined: either side may lack a channel and month.
+    both = (users.unionByName(spend, allowMissingColumns=True).groupBy("source", "month")
+            .agg(F.coalesce(F.sum("users"), F.lit(0)).alias("users"),
+                 *[F.coalesce(F.sum(c), F.lit(0)).cast("decimal(28,2)").alias(c) for c in ("spend", "commission")]))
+    per_user = lambda c: F.try_divide(F.col(c).cast("double"), F.col("users").cast("double"))
+    return (both.withColumns({"cac": per_user("spend"), "commission_per_user": per_user("commission")})
+            .withColumn("ltv_to_cac", F.try_divide("commission_per_user", "cac")))
+
+
 def buyer_retention_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of first-time buyers ordering again in each later week (Monday weeks)."""
     ev = app_log(spark, data_dir)

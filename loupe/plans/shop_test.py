@@ -283,6 +283,34 @@ def promo_overlap(spark: SparkSession, data_dir: str, start: date = PERIOD[0],
                     (F.datediff(hi, lo) + 1).cast("int").alias("overlap_days")))
 
 
+def sequential_ab_monitor(spark: SparkSession, data_dir: str, planned_units: int | None = None,
+                          alpha: float = 0.05) -> DataFrame:
+    """Daily cumulative test of conversion against a bound that spends ``alpha`` over the test.
+
+    A unit counts once its fourteen days are over. The bounds let the test stop
+    on the first day that crosses one, at the planned overall error rate.
+    """
+    final = F.date_add(F.to_date("first_date"), HORIZON_DAYS).alias("day")
+    new = _unit_table(spark, data_dir).groupBy(final).agg(*[
+        agg for g, s in ((CONTROL, "a"), (TREATMENT, "b")) for agg in (
+            F.count_if(F.col("grp") == g).alias(f"n_{s}"),
+            F.count_if((F.col("grp") == g) & F.col("purchased")).alias(f"buyers_{s}"))])
+    counts = ("n_a", "n_b", "buyers_a", "buyers_b")
+    so_far = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, 0)  # one row per day
+    days = new.select("day", *[F.sum(c).over(so_far).alias(c) for c in counts])
+    z = X.two_proportion_z(F.col("buyers_a"), F.col("n_a"), F.col("buyers_b"), F.col("n_b"))["z"]
+    both = (F.col("n_a") > 0) & (F.col("n_b") > 0)
+    rows = days.withColumn("z", F.when(both, z)).orderBy("day").collect()
+    total = planned_units or (rows[-1].n_a + rows[-1].n_b if rows else 1)
+    shares = [(r.n_a + r.n_b) / total for r in rows]
+    out, stopped = [], False
+    for r, f, (spent, bound) in zip(rows, shares, X.spending_bounds(shares, alpha)):
+        stopped = stopped or (bound is not None and r.z is not None and abs(r.z) >= bound)
+        out.append((r.day, *[r[c] for c in counts], f, r.z, spent, bound, stopped))
+    return spark.createDataFrame(out, "day DATE, n_a LONG, n_b LONG, buyers_a LONG, buyers_b LONG, f DOUBLE, "
+                                      "z DOUBLE, alpha_spent DOUBLE, bound DOUBLE, stop BOOLEAN")
+
+
 def participant_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The test audience against its plan: region, window, overlaps and unknown users."""
     p = participants(spark, data_dir)

@@ -10,13 +10,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from loupe.functions.text import canonical_category, canonical_token, parse_amount, parse_day
+from loupe.functions.text import (canonical_category, canonical_token, is_missing_text,
+                                  parse_amount, parse_day, strip_space)
 from loupe.operators.association import ordered_pairs, pearson_pairs, phik_matrix, spearman_pairs
 from loupe.operators.combine import union_tables, venn_regions
 from loupe.operators.explore import (approx_quantile_table, box_stats, describe_distribution,
                                      histogram, value_counts)
 from loupe.operators.keys import attach_global, null_safe_join
-from loupe.operators.prepare import (duplicate_report, fill_with_median, latest_per_key,
+from loupe.operators.prepare import (duplicate_report, fill_with_mean, fill_with_median,
+                                     fill_with_mode, latest_per_key,
                                      missing_report)
 from loupe.operators.quantiles import exact_percentiles_wide
 from loupe.session import scratch_path
@@ -40,7 +42,7 @@ def conform_startups(raw: DataFrame) -> DataFrame:
         canonical_category("category_code").alias("category"), "status",
         parse_day("founded_at").alias("founded"), parse_day("closed_at").alias("closed"),
         parse_amount("funding_total").alias("funding_total"),
-        "funding_rounds", "milestones", "updated_at", "country_code", "employees",
+        "funding_rounds", "milestones", "updated_at", "country_code", "employees", "city",
         (_bad("category_code", canonical_category("category_code"))
          + _bad("founded_at", parse_day("founded_at"))
          + _bad("closed_at", parse_day("closed_at"))
@@ -167,6 +169,23 @@ def startups_fill_funding(spark: SparkSession, data_dir: str) -> DataFrame:
         "company_id", "category", "funding_total", "filled")
 
 
+def startups_fill_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Category, country and staff size of every company, with the gaps filled.
+
+    A missing category becomes ``unknown``, a missing country the usual one of
+    the same city, and a missing staff size the mean of the same category.
+    """
+    given = companies(spark, data_dir).select(
+        "company_id", "category", "employees",
+        F.when(~is_missing_text("country_code"), F.col("country_code")).alias("country_code"),
+        F.when(~is_missing_text("city"), F.lower(strip_space("city"))).alias("city"))
+    gaps = given.withColumn("__gaps", sum(F.col(c).isNull().cast("int") for c in ("category", "country_code", "employees")))
+    filled = fill_with_mean(fill_with_mode(gaps, "country_code", ["city"]), "employees", ["category"])
+    left = sum(F.col(c).isNull().cast("int") for c in ("country_code", "employees"))
+    return filled.select("company_id", F.coalesce("category", F.lit("unknown")).alias("category"),
+                         "country_code", "employees", (F.col("__gaps") - left).alias("n_filled"))
+
+
 def funding_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distribution of total funding per company status."""
     clean = companies(spark, data_dir).where(F.col("funding_total").isNotNull())

@@ -51,6 +51,9 @@ SCHEMAS: dict[str, T.StructType] = {
     "restaurants": _schema(
         ("rest_id", _L), ("chain", _S), ("cuisine", _S), ("city", _S),
         ("commission_rate", _D), ("joined_at", _TS)),
+    "ad_spend": _schema(
+        ("spend_id", _L), ("day", _DT), ("source", _S), ("campaign", _S), ("clicks", _L),
+        ("cost", _MONEY)),
     # Online-shop experiments and the reading service.
     "test_users": _schema(
         ("user_id", _L), ("first_date", _TS), ("region", _S), ("device", _S)),
