@@ -52,28 +52,27 @@ def pearson_pairs(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
     return out.withColumn("value", F.when(F.col("n") >= 2, _clip(F.col("value"))))
 
 
-def spearman_pairs(df: DataFrame, key: str, pairs: Sequence[tuple[str, str]]) -> DataFrame:
+def spearman_pairs(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
     """Spearman coefficient per pair: Pearson of average ranks on complete rows.
 
-    ``key`` identifies a row. Each pair's complete rows are ranked separately,
-    through exact distributed ranks, so no column is ever sorted in one task.
+    Rows are first reduced to the distinct value pairs with their counts, so a
+    common value is one row when it meets its rank. Ranks are exact, and no
+    column is ever sorted in one task.
     """
-    sides = []
-    for i, (x, y) in enumerate(pairs):
-        both = F.col(x).isNotNull() & F.col(y).isNotNull()
-        for side, c in (("x", x), ("y", y)):
-            sides.append(F.when(both, F.struct(F.lit(i).alias("pair"), F.lit(side).alias("side"),
-                                               F.col(c).cast("double").alias("v"))))
-    long = (df.select(key, F.explode(F.array(*sides)).alias("s"))
-              .where(F.col("s").isNotNull()).select(key, "s.pair", "s.side", "s.v"))
-    ranks = value_counts_ranked(long, "v", ["pair", "side"])
-    ranks = ranks.select("pair", "side", "v", average_rank(ranks).alias("rank"))
-    ranked = long.join(ranks, ["pair", "side", "v"])
-    paired = ranked.groupBy("pair", key).agg(
-        F.max(F.when(F.col("side") == "x", F.col("rank"))).alias("rx"),
-        F.max(F.when(F.col("side") == "y", F.col("rank"))).alias("ry"))
-    stats = paired.groupBy("pair").agg(F.regr_count("ry", "rx").alias("n"),
-                                       _pearson(F.col("rx"), F.col("ry")).alias("value"))
+    complete = F.array_compact(F.array(*[
+        F.when(F.col(x).isNotNull() & F.col(y).isNotNull(),
+               F.struct(F.lit(i).alias("pair"), F.col(x).cast("double").alias("x"), F.col(y).cast("double").alias("y")))
+        for i, (x, y) in enumerate(pairs)]))
+    points = df.select(F.explode(complete).alias("p")).groupBy("p.pair", "p.x", "p.y").agg(F.count(F.lit(1)).alias("w"))
+    for side in ("x", "y"):
+        ranked = value_counts_ranked(points, side, ["pair"], weight="w")
+        # Average ranks are taken from their mean, which keeps the sums small.
+        points = points.join(ranked.select("pair", side, (average_rank(ranked) - (F.col("total") + 1) / 2).alias(f"r{side}")),
+                             ["pair", side])
+    total = lambda c: F.sum(F.col("w") * c)
+    rx, ry = F.col("rx"), F.col("ry")
+    stats = points.groupBy("pair").agg(
+        F.sum("w").alias("n"), F.try_divide(total(rx * ry), F.sqrt(total(rx * rx)) * F.sqrt(total(ry * ry))).alias("value"))
     names = F.array(*[F.struct(F.lit(i).alias("pair"), F.lit(x).alias("col_x"),
                                F.lit(y).alias("col_y")) for i, (x, y) in enumerate(pairs)])
     spark = df.sparkSession

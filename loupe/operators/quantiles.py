@@ -22,18 +22,18 @@ from loupe.operators.keys import null_safe_join
 
 
 def value_counts_ranked(df: DataFrame, value: str, by: Sequence[str] = (),
-                        ranges: int | None = None) -> DataFrame:
+                        ranges: int | None = None, weight: str | None = None) -> DataFrame:
     """Per group and distinct non-NULL ``value``: ``cnt``, ``below`` and ``total``.
 
     ``below`` is the number of the group's rows with a smaller value and
     ``total`` the group's non-NULL row count. ``ranges`` is how many value ranges
     each group is split into for the running counts, by default as many as the
-    session has shuffle partitions.
+    session has shuffle partitions. A row stands for ``weight`` rows if given.
     """
     by = list(by)
     ranges = ranges or max(2, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     counts = (df.where(F.col(value).isNotNull())
-                .groupBy(*by, value).agg(F.count(F.lit(1)).alias("cnt")))
+                .groupBy(*by, value).agg((F.sum(weight) if weight else F.count(F.lit(1))).alias("cnt")))
     probs = [i / ranges for i in range(1, ranges)]
     cuts = counts.groupBy(*by).agg(
         F.percentile_approx(value, probs, 20 * ranges).alias("__cuts"))

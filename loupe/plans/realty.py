@@ -190,7 +190,7 @@ def listing_corr_spearman(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spearman correlation of price with size, rooms, height, floor and airport distance."""
     ads = adverts(spark, data_dir)
     pairs = [("last_price", c) for c in SPEARMAN_WITH_PRICE]
-    return spearman_pairs(ads, "listing_id", pairs).select("col_y", "n", "value")
+    return spearman_pairs(ads, pairs).select("col_y", "n", "value")
 
 
 def listing_phik_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -327,12 +327,15 @@ def price_m2_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 REALTY_ADHOC_SQL = """
 SELECT s.settlement_type,
        count(*)                                   AS n_listings,
-       avg(l.last_price / l.total_area)           AS avg_price_m2,
+       avg(try_divide(l.last_price, l.total_area)) AS avg_price_m2,
        percentile_approx(l.days_exposition, 0.5)  AS median_days_approx,
        avg(CASE WHEN l.days_exposition IS NULL THEN 1.0 ELSE 0.0 END) AS share_active
-FROM (SELECT DISTINCT * FROM listings) l
+FROM (SELECT DISTINCT listing_id, settlement_id, last_price, total_area, days_exposition
+      FROM listings
+      WHERE first_day_exposition >= make_date(:year, 1, 1)
+        AND first_day_exposition < make_date(:year + 1, 1, 1)
+        AND rooms >= :min_rooms) l
 JOIN settlements s ON s.settlement_id = l.settlement_id
-WHERE year(l.first_day_exposition) = :year AND l.rooms >= :min_rooms
 GROUP BY s.settlement_type
 """
 

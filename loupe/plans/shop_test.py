@@ -17,6 +17,8 @@ from loupe.functions.text import strip_space
 from loupe.operators import experiments as X
 from loupe.operators.keys import attach_global
 from loupe.operators.quantiles import exact_percentiles_wide
+from loupe.session import scratch_path
+from loupe.sources.io import write_table
 from loupe.sources.tables import read_table
 
 TEST = "recommender_system_test"
@@ -94,8 +96,7 @@ def unit_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
         "in_other_test")
 
 
-def _funnel(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = _unit_table(spark, data_dir)
+def _funnel(t: DataFrame) -> DataFrame:
     flags = {"login": "login", "product_page": "viewed", "product_cart": "carted",
              "purchase": "purchased"}
     per_grp = t.groupBy("grp").agg(F.count(F.lit(1)).alias("units"),
@@ -109,21 +110,21 @@ def _funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def funnel_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
     """Units reaching each step within the horizon, per group."""
-    f = _funnel(spark, data_dir)
+    f = _funnel(_unit_table(spark, data_dir))
     return f.select("grp", "step", "users", "units",
                     (F.col("users") / F.col("units")).alias("share_of_units"),
                     F.when(F.col("prev") > 0, F.col("users") / F.col("prev"))
                     .alias("share_of_previous"))
 
 
-def _side_by_side(spark: SparkSession, data_dir: str) -> DataFrame:
-    stats = X.group_stats(_unit_table(spark, data_dir), "grp", UNIT_METRICS)
+def _side_by_side(t: DataFrame) -> DataFrame:
+    stats = X.group_stats(t, "grp", UNIT_METRICS)
     return X.against_control(stats, CONTROL, TREATMENT)
 
 
 def compare_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group means per unit metric with difference and lift against control."""
-    s = _side_by_side(spark, data_dir)
+    s = _side_by_side(_unit_table(spark, data_dir))
     diff = F.col("mean_b") - F.col("mean_a")
     return s.select("metric", "n_a", "n_b", "mean_a", "mean_b", "var_a", "var_b",
                     diff.alias("diff"),
@@ -132,13 +133,17 @@ def compare_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def revenue_t_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """Welch and Student t-tests of revenue and events per unit."""
-    s = _side_by_side(spark, data_dir).where(F.col("metric").isin("revenue", "n_events"))
+    s = _side_by_side(_unit_table(spark, data_dir)).where(F.col("metric").isin("revenue", "n_events"))
     return X.t_tests(s).select("metric", "method", "t", "df", "p_value")
 
 
 def funnel_z_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two-proportion z-test per funnel step."""
-    f = _funnel(spark, data_dir)
+    return _funnel_z(_unit_table(spark, data_dir))
+
+
+def _funnel_z(t: DataFrame) -> DataFrame:
+    f = _funnel(t)
     wide = f.groupBy("step").agg(
         *[F.max(F.when(F.col("grp") == g, F.col(c))).alias(f"{c}_{s}")
           for g, s in ((CONTROL, "a"), (TREATMENT, "b")) for c in ("users", "units")])
@@ -147,10 +152,15 @@ def funnel_z_test(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ab_readout(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Effects, raw and Holm-adjusted p-values, significance and validity flags."""
-    steps = funnel_z_test(spark, data_dir).select(
+    """Effects, raw and Holm-adjusted p-values, significance and validity flags.
+
+    The unit table is computed once and stored, as several tests read it.
+    """
+    path = write_table(_unit_table(spark, data_dir), scratch_path(spark, "units"))
+    t = spark.read.parquet(path)
+    steps = _funnel_z(t).select(
         F.col("step").alias("metric"), F.col("diff").alias("effect"), "p_value")
-    side = _side_by_side(spark, data_dir).where(F.col("metric") == "revenue")
+    side = _side_by_side(t).where(F.col("metric") == "revenue")
     rev = X.t_tests(side, ("welch",)).join(side, "metric").select(
         "metric", (F.col("mean_b") - F.col("mean_a")).alias("effect"), "p_value")
     rows = holm_adjust(steps.unionByName(rev), "p_value", "p_holm")

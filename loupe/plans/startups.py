@@ -207,7 +207,7 @@ def startup_corr_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     clean = companies(spark, data_dir).select("company_id", *MEASURES)
     pairs = ordered_pairs(MEASURES)
     pearson = pearson_pairs(clean, pairs).withColumn("method", F.lit("pearson"))
-    spearman = spearman_pairs(clean, "company_id", pairs).withColumn("method", F.lit("spearman"))
+    spearman = spearman_pairs(clean, pairs).withColumn("method", F.lit("spearman"))
     return pearson.unionByName(spearman).select("method", "col_x", "col_y", "n", "value")
 
 

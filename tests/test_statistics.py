@@ -95,7 +95,7 @@ def test_correlation(spark):
                                 enumerate(zip([1, 2, 2, 4, 5], [2, 1, 4, 4, 10]))],
                                "k long, x double, y double")
     assert pearson_pairs(df, [("x", "y")]).first()["value"] == pytest.approx(0.836333, abs=1e-6)
-    assert spearman_pairs(df, "k", [("x", "y")]).first()["value"] == pytest.approx(0.763158,
+    assert spearman_pairs(df, [("x", "y")]).first()["value"] == pytest.approx(0.763158,
                                                                                     abs=1e-6)
 
 
@@ -104,7 +104,7 @@ def test_correlation_of_constant_or_single_row_is_null(spark):
                                "k long, x double, y double")
     r = pearson_pairs(df, [("x", "y")]).first()
     assert r["n"] == 2 and r["value"] is None
-    assert spearman_pairs(df, "k", [("x", "y")]).first()["value"] is None
+    assert spearman_pairs(df, [("x", "y")]).first()["value"] is None
 
 
 def test_distribution_summary(spark):
