@@ -15,8 +15,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from loupe.functions.stats import holm_adjust, normal_p_two_sided, normal_quantile
+from loupe.functions.stats import (holm_adjust, normal_p_two_sided, normal_quantile,
+                                   t_p_two_sided)
 from loupe.functions.text import canonical_text, canonical_token
+from loupe.operators import experiments as X
 from loupe.operators import metrics as M
 from loupe.operators.combine import merge_tables
 from loupe.operators.keys import attach_global, null_safe_join
@@ -629,6 +631,27 @@ def revenue_sample_size(spark: SparkSession, data_dir: str,
                        n_per.alias("n_per_group"), (n_per * 2).alias("n_total"))
 
 
+def aa_test_simulation(spark: SparkSession, data_dir: str, splits: int = 1000) -> DataFrame:
+    """False alarms of the revenue test when past users are split at random ``splits`` times.
+
+    Each user's revenue is dealt to a group of every split and summed up where
+    it lies, so only one row per task and split is shuffled.
+    """
+    users = _user_history(spark, data_dir).select(
+        "user_id", F.coalesce(F.col("revenue").cast("double"), F.lit(0.0)).alias("rev"))
+    dealt = users.select("user_id", "rev", F.explode(F.sequence(F.lit(1), F.lit(splits))).alias("split"))
+    _, grp = X.group_of(F.col("user_id"), F.concat(F.lit("aa_"), F.col("split").cast("string")), {"A": 0.5, "B": 0.5})
+    stats = dealt.withColumn("grp", grp).groupBy("split").agg(*[
+        agg(F.when(F.col("grp") == g, F.col("rev"))).alias(f"{name}_{g.lower()}")
+        for name, agg in (("n", F.count), ("mean", F.avg), ("var", F.var_samp)) for g in ("A", "B")])
+    t, dof = X.welch_t(*[F.col(f"{c}_{g}") for g in ("a", "b") for c in ("n", "mean", "var")])
+    tested = (stats.withColumns({"t": t, "df": dof}).withColumn("p_value", t_p_two_sided("t", "df"))
+              .withColumn("significant", F.col("p_value") < ALPHA))
+    every = Window.partitionBy(F.lit(0))  # one row per split
+    return tested.select("split", "n_a", "n_b", "mean_a", "mean_b", "p_value", "significant",
+                         F.avg(F.col("significant").cast("int")).over(every).alias("false_alarm_rate"))
+
+
 def test_duration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days of traffic to reach each planned sample, naively and in distinct users."""
     designs = (order_sample_size(spark, data_dir)

@@ -321,6 +321,30 @@ def sequential_ab_monitor(spark: SparkSession, data_dir: str, planned_units: int
                                       "z DOUBLE, alpha_spent DOUBLE, bound DOUBLE, stop BOOLEAN")
 
 
+def concurrent_test_influence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Outcomes of each group by the units' group in the concurrent test, with a test of independence."""
+    other = (participants(spark, data_dir).where(F.col("test_name") == OTHER_TEST).groupBy("user_id")
+             .agg(F.when(F.count_distinct("grp") > 1, "both").otherwise(F.max("grp")).alias("other_grp")))
+    cells = (_unit_table(spark, data_dir).join(other, "user_id", "left")
+             .withColumn("other_grp", F.coalesce("other_grp", F.lit("none"))).groupBy("other_grp"))
+    # From here on there are two rows for each group of the other test.
+    per_grp = [F.struct(F.lit(g).alias("grp"), F.count_if(F.col("grp") == g).alias("units"),
+                        F.avg(F.when(F.col("grp") == g, F.col("purchased").cast("int"))).alias("conversion"),
+                        F.avg(F.when(F.col("grp") == g, F.col("revenue"))).alias("revenue_per_unit"))
+               for g in (CONTROL, TREATMENT)]
+    rows = cells.agg(F.array(*per_grp).alias("g")).select("other_grp", F.explode("g").alias("g")).select("other_grp", "g.*")
+    total = lambda *by: F.sum("units").over(Window.partitionBy(*by or [F.lit(0)]))
+    rows = rows.withColumns({"__grp": total("grp"), "__expected": F.try_divide(total("grp") * total("other_grp"), total())})
+    every = Window.partitionBy(F.lit(0))
+    rows = rows.withColumns({
+        "__chi2": F.sum(F.try_divide((F.col("units") - F.col("__expected")) ** 2, F.col("__expected"))).over(every),
+        "__dof": F.count(F.lit(1)).over(every) / 2 - 1, "__least": F.min("__grp").over(every)})
+    rows = rows.withColumn("chi2", F.when((F.col("__dof") > 0) & (F.col("__least") > 0), F.col("__chi2")))
+    rows = rows.withColumn("p_value", F.when(F.col("chi2").isNotNull(), chi2_p_upper("chi2", "__dof")))
+    return rows.select("grp", "other_grp", "units", F.try_divide("units", "__grp").alias("share"), "conversion",
+                       "revenue_per_unit", "chi2", "p_value", (F.col("p_value") < 0.001).alias("flagged"))
+
+
 def participant_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The test audience against its plan: region, window, overlaps and unknown users."""
     p = participants(spark, data_dir)

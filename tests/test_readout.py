@@ -42,6 +42,26 @@ def test_monitor_counts_up_to_each_day(spark, trial):
     assert (out["2024-12-12", "B"].converted, out["2024-12-13", "B"].converted, out["2024-12-31", "A"].converted) == (0, 10, 5)
 
 
+def test_influence_of_the_other_test(spark, trial):
+    alone = shop_test.concurrent_test_influence(spark, trial).collect()
+    assert {(r.grp, r.other_grp, r.units, r.conversion, r.chi2) for r in alone} == {("A", "none", 20, 0.25, None), ("B", "none", 20, 0.5, None)}
+    users = [{"user_id": u, "first_date": D(7), "region": "EU", "device": "PC"} for u in range(40)]
+    people = [{"test_name": shop_test.TEST, "user_id": u, "grp": "AB"[u % 2]} for u in range(40)]
+    people += [{"test_name": shop_test.OTHER_TEST, "user_id": u, "grp": g} for u, g in [(0, "A"), (0, "b "), *((u, "B") for u in range(1, 39, 2))]]
+    folder = _tables(spark, test_users=users, test_participants=people, test_events=[{"user_id": 1, "event_ts": D(8), "event_name": "login"}])
+    out = {(r.grp, r.other_grp): r for r in shop_test.concurrent_test_influence(spark, folder).collect()}
+    assert {k: r.units for k, r in out.items()} == {("A", "none"): 19, ("B", "none"): 1, ("A", "both"): 1, ("B", "both"): 0, ("A", "B"): 0, ("B", "B"): 19}
+    row = out["B", "both"]
+    assert row.chi2 == pytest.approx(2 * 9 ** 2 / 10 + 2 * 0.5 + 2 * 9.5) and row.flagged and row.share == 0 and row.conversion is None
+
+
+def test_random_splits_seldom_raise_an_alarm(spark, sf001):
+    rows = delivery.aa_test_simulation(spark, sf001, splits=200).collect()
+    assert sorted(r.split for r in rows) == list(range(1, 201))
+    assert {r.n_a + r.n_b for r in rows} == {delivery.user_ltv(spark, sf001).count()}
+    assert rows[0].false_alarm_rate == sum(r.significant for r in rows) / 200 < 0.12
+
+
 def test_audit(spark, trial):
     out = {r.check: r.value for r in shop_test.participant_audit(spark, trial).collect()}
     assert out == {"participants": 43, "unknown_users": 1, "non_eu": 1, "late_registered": 1, "both_groups": 2, "in_other_test": 0,
