@@ -19,6 +19,8 @@ from pyspark.sql import types as T
 from loupe.functions.stats import chi2_p_upper
 from loupe.operators.keys import attach_global
 from loupe.operators.quantiles import average_rank, value_counts_ranked
+from loupe.session import scratch_path
+from loupe.sources.io import write_table
 
 
 def ordered_pairs(cols: Sequence[str]) -> list[tuple[str, str]]:
@@ -64,8 +66,11 @@ def spearman_pairs(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame
                F.struct(F.lit(i).alias("pair"), F.col(x).cast("double").alias("x"), F.col(y).cast("double").alias("y")))
         for i, (x, y) in enumerate(pairs)]))
     points = df.select(F.explode(complete).alias("p")).groupBy("p.pair", "p.x", "p.y").agg(F.count(F.lit(1)).alias("w"))
+    # Several passes follow over these few rows, none over the table itself.
+    stored = df.sparkSession.read.parquet(write_table(points, scratch_path(df.sparkSession, "value_pairs")))
+    points = stored
     for side in ("x", "y"):
-        ranked = value_counts_ranked(points, side, ["pair"], weight="w")
+        ranked = value_counts_ranked(stored, side, ["pair"], weight="w")
         # Average ranks are taken from their mean, which keeps the sums small.
         points = points.join(ranked.select("pair", side, (average_rank(ranked) - (F.col("total") + 1) / 2).alias(f"r{side}")),
                              ["pair", side])
