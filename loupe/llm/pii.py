@@ -12,6 +12,7 @@ from __future__ import annotations
 import re
 from collections import Counter, defaultdict
 from collections.abc import Iterable
+from itertools import compress
 from typing import NamedTuple
 
 import numpy as np
@@ -65,6 +66,12 @@ def pattern_spans(text: str) -> list[Span]:
     return found
 
 
+def run_together(text: str) -> list[Span]:
+    """Matches with too many digits for one number, such as a phone number right before a card number."""
+    return [Span(kind, *m.span()) for kind, pattern, most in ((2, _CARD, 19), (3, _PHONE, 15))
+            for m in pattern.finditer(text) if len(re.sub(r"[^0-9]", "", m[0])) > most]
+
+
 class Graph(NamedTuple):
     """The marked words of a text: spans, shapes, labels from patterns (-1: none) and links."""
     words: list[tuple[int, int]]
@@ -106,7 +113,11 @@ def build_graph(text: str, spans: Iterable[Span]) -> Graph:
 
 
 class SkipChainField:
-    """Potentials from label counts, each factor on its own (piecewise training)."""
+    """Potentials from label counts, each factor on its own (piecewise training).
+
+    A word that no pattern labels counts as ordinary, unless it lies in numbers
+    that run together: what those are is for the field to tell, so they teach nothing.
+    """
 
     def __init__(self, texts: Iterable[str]):
         n = _OTHER + 1
@@ -115,12 +126,14 @@ class SkipChainField:
         for text in texts:
             graph = build_graph(text, pattern_spans(text))
             labels = np.where(graph.labels < 0, _OTHER, graph.labels)
-            for shape, label in zip(graph.shapes, labels):
+            clear = (graph.labels >= 0) | (build_graph(text, run_together(text)).labels < 0)
+            for shape, label in compress(zip(graph.shapes, labels), clear):
                 shapes[shape][int(label)] += 1
                 single[label] += 1
             for links, table in ((graph.next_to, following), (graph.alike, alike)):
                 for a, b in links:
-                    table[labels[a], labels[b]] += 1
+                    if clear[a] and clear[b]:
+                        table[labels[a], labels[b]] += 1
         prior = single / single.sum()
         lift = lambda t: np.log(t / t.sum() / np.outer(t.sum(1), t.sum(0)) * t.sum() ** 2)
         self.following, self.alike = lift(following), lift(alike)
@@ -150,7 +163,7 @@ class SkipChainField:
         weight = np.exp(own - own.max(axis=1, keepdims=True))
         return weight / weight.sum(axis=1, keepdims=True)
 
-    def spans(self, text: str, sure: float = 0.9) -> list[Span]:
+    def spans(self, text: str, sure: float = 0.8) -> list[Span]:
         """Spans that the patterns miss: neighbouring words of one label form one span."""
         known = pattern_spans(text)
         graph = build_graph(text, known)
@@ -201,7 +214,6 @@ def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     names = F.array(*map(F.lit, KINDS))
     told = lambda spans: F.array_join(F.transform(F.sort_array(spans), lambda s: F.concat_ws(
         ":", F.get(names, s["kind"]), s["start"].cast("string"), s["end"].cast("string"))), ",")
-    counts = [F.size(F.filter("known", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{kind}")
-              for k, kind in enumerate(KINDS)]
-    return found.select("doc_id", *counts, F.sha2(told(F.col("known")), 256).alias("base_sha256"),
+    count = lambda k: F.size(F.filter("known", lambda s: s["kind"] == k)).cast("long").alias(f"n_{KINDS[k]}")
+    return found.select("doc_id", *map(count, range(len(KINDS))), F.sha2(told(F.col("known")), 256).alias("base_sha256"),
                         told(F.concat("known", "added")).alias("spans"))
