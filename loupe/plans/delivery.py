@@ -27,6 +27,7 @@ from loupe.operators.quantiles import exact_percentiles_wide
 from loupe.operators.reporting import calendar, metric_trend, pivot_table, top_k
 from loupe.session import scratch_path
 from loupe.sources.io import load_table, write_table
+from loupe.sources.published import publish
 from loupe.sources.tables import SCHEMAS, read_table
 
 # The seven event names the app sends, after normalisation.
@@ -62,14 +63,6 @@ def _orders(ev: DataFrame, keep: tuple[str, ...]) -> DataFrame:
     return M.distinct_orders(ev.where(F.col("is_order")), "order_id", keep)
 
 
-def _write_read(df: DataFrame, spark: SparkSession, path: str | None, name: str,
-                partition_by: tuple[str, ...] = ()) -> DataFrame:
-    path = path or scratch_path(spark, name)
-    write_table(df, path, "parquet", partition_by=partition_by, mode="overwrite")
-    back = spark.read.parquet(path)
-    return back.select(*df.columns)
-
-
 # --- Activity -----------------------------------------------------------------
 
 def dau(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,7 +100,7 @@ def daily_kpis_frame(ev: DataFrame) -> DataFrame:
 
 def daily_kpis(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Daily KPIs, written as a dashboard table and read back."""
-    return _write_read(daily_kpis_frame(app_log(spark, data_dir)), spark, out_dir, "daily_kpis")
+    return publish(daily_kpis_frame(app_log(spark, data_dir)), out_dir, "daily_kpis")
 
 
 def city_kpis_mart(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -118,7 +111,7 @@ def city_kpis_mart(spark: SparkSession, data_dir: str, out_dir: str | None = Non
                                 [("day", "city"), ("day",), ("city",), ()])
     mart = mart.select("level_id", "day", "city", "dau", "buyers", "orders", "revenue",
                        "conversion_rate", "aov")
-    return _write_read(mart, spark, out_dir, "city_kpis_mart")
+    return publish(mart, out_dir, "city_kpis_mart")
 
 
 def user_ltv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -284,7 +277,7 @@ def order_facts(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     out = merge_tables(numbered.unionByName(unknown), places, ["rest_id"], "left", validate="many_to_one").select(
         "order_id", "event_id", "user_id", F.col("event_ts").alias("ordered_at"), "city", "rest_id", "chain",
         "cuisine", "rest_city", F.coalesce("__found", F.lit(False)).alias("rest_found"), "revenue", "commission", "order_no")
-    return _write_read(out, spark, out_dir, "order_facts")
+    return publish(out, out_dir, "order_facts")
 
 
 def app_sessions(spark: SparkSession, data_dir: str, gap_minutes: int = 30) -> DataFrame:

@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from loupe.operators.association import contingency, phik_matrix, spearman_pairs
 from loupe.operators.explore import describe_approx
@@ -17,9 +16,8 @@ from loupe.operators.keys import attach_global, null_safe_join
 from loupe.operators.prepare import categorize, count_present, drop_missing, filter_within
 from loupe.operators.quantiles import exact_percentiles_multi, exact_percentiles_wide
 from loupe.operators.reporting import adhoc_sql, calendar, metric_trend, top_k
-from loupe.session import scratch_path
-from loupe.sources.io import load_table, write_table
-from loupe.sources.tables import SCHEMAS, read_table
+from loupe.sources.published import publish
+from loupe.sources.tables import read_table
 
 
 
@@ -64,11 +62,11 @@ def _first_failure(known_settlement: F.Column) -> F.Column:
 
 
 def ingest_listings(spark: SparkSession, raw: DataFrame, settlements: DataFrame,
-                    out_dir: str, quarantine_dir: str) -> DataFrame:
+                    out_dir: str | None = None, quarantine_dir: str | None = None) -> DataFrame:
     """Validate adverts, write good ones by publication month and bad ones with a reason.
 
-    Exact copies count once. Both outputs are overwritten on every run, so a
-    rerun replaces them instead of appending.
+    Exact copies count once. Every run publishes both tables anew, so a rerun
+    replaces them instead of appending.
     """
     cols = raw.columns
     known = settlements.select("settlement_id").distinct().withColumn("__known", F.lit(True))
@@ -77,21 +75,15 @@ def ingest_listings(spark: SparkSession, raw: DataFrame, settlements: DataFrame,
                .drop("__known"))
     good = (checked.where(F.col("reason").isNull()).drop("reason")
             .withColumn("pub_month", F.trunc("first_day_exposition", "month")))
-    write_table(good.select(*cols, "pub_month"), out_dir, partition_by=("pub_month",),
-                mode="overwrite", whole_table=True)
-    write_table(checked.where(F.col("reason").isNotNull()).select(*cols, "reason"),
-                quarantine_dir, mode="overwrite")
-    # A new schema: StructType.add would change the shared declared one in place.
-    schema = T.StructType(SCHEMAS["listings"].fields + [T.StructField("pub_month", T.DateType())])
-    return load_table(spark, out_dir, "parquet", schema).select(*cols, "pub_month")
+    publish(checked.where(F.col("reason").isNotNull()).select(*cols, "reason"), quarantine_dir, "listings_quarantine")
+    return publish(good.select(*cols, "pub_month"), out_dir, "listings_clean", partition_by=("pub_month",))
 
 
 def listings_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Validated adverts written by publication month, with a quarantine of bad rows."""
-    out_dir = out_dir or scratch_path(spark, "listings_clean")
     return ingest_listings(spark, read_table(spark, data_dir, "listings"),
                            read_table(spark, data_dir, "settlements"), out_dir,
-                           out_dir.rstrip("/") + "_quarantine")
+                           out_dir and out_dir.rstrip("/") + "_quarantine")
 
 
 PRICE_INPUTS = ("last_price", "total_area", "rooms", "floor", "floors_total")
@@ -298,9 +290,7 @@ def realty_dashboard_mart(spark: SparkSession, data_dir: str,
         F.col("level_id").cast("int").alias("level_id"), "region", "settlement_type",
         F.col("pub_year").cast("int").alias("pub_year"), "n_listings", "n_settlements",
         "avg_price_m2", "median_days", "share_active")
-    path = out_dir or scratch_path(spark, "realty_mart")
-    write_table(mart, path, mode="overwrite")
-    return spark.read.parquet(path).select(*mart.columns)
+    return publish(mart, out_dir, "realty_mart")
 
 
 def price_m2_trend(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,8 +21,8 @@ from loupe.operators.prepare import (duplicate_report, fill_with_mean, fill_with
                                      fill_with_mode, latest_per_key,
                                      missing_report)
 from loupe.operators.quantiles import exact_percentiles_wide
-from loupe.session import scratch_path
 from loupe.sources.io import write_table
+from loupe.sources.published import publish
 from loupe.sources.tables import read_table
 
 CLEAN_COLUMNS = ["company_id", "name", "category", "status", "founded", "closed",
@@ -65,10 +65,7 @@ def _rounds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def startups_conform(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Type raw startup records, keep the newest version, write the clean table."""
-    clean = companies(spark, data_dir).select(*CLEAN_COLUMNS)
-    path = out_dir or scratch_path(spark, "startups_clean")
-    write_table(clean, path, mode="overwrite")
-    return spark.read.parquet(path).select(*CLEAN_COLUMNS)
+    return publish(companies(spark, data_dir).select(*CLEAN_COLUMNS), out_dir, "startups_clean")
 
 
 # Hash buckets of company_id in the merged table; a batch rewrites only its own.

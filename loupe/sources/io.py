@@ -26,24 +26,25 @@ def load_table(spark: SparkSession, path: str, fmt: str = "parquet",
 
 
 def write_table(df: DataFrame, path: str, fmt: str = "parquet",
-                partition_by: Sequence[str] = (), mode: str = "error", whole_table: bool = False,
+                partition_by: Sequence[str] = (), mode: str = "error",
                 **options: str) -> str:
     """Write ``df`` to ``path``; ``mode="error"`` refuses to touch an existing target.
 
-    With ``mode="overwrite"`` and ``partition_by``, only the partitions present
-    in ``df`` are replaced (dynamic partition overwrite), so rerunning a job for
-    some days leaves the other days alone. ``whole_table`` replaces all of them.
-    Rows are gathered by partition first, in pieces of a size that AQE picks, so
+    With ``mode="overwrite"`` only the partitions present in ``df`` are replaced
+    (dynamic partition overwrite), so rerunning a job for some days leaves the
+    other days alone. Without ``partition_by`` it is refused, since it would empty
+    the whole folder; :func:`loupe.sources.published.publish` replaces tables. Rows are gathered by partition first, in pieces of a size that AQE picks, so
     the number of files follows the data, not the number of tasks.
     """
     if fmt not in _FORMATS:
         raise ValueError(f"unsupported format {fmt!r}")
+    if mode == "overwrite" and not partition_by:
+        raise ValueError("only partitions can be overwritten")
     if partition_by:
         df = df.hint("rebalance", *partition_by)
     writer = df.write.format(fmt).mode(mode).options(**_format_options(fmt, read=False), **options)
     if partition_by:
-        writer = writer.partitionBy(*partition_by).option(
-            "partitionOverwriteMode", "static" if whole_table else "dynamic")
+        writer = writer.partitionBy(*partition_by).option("partitionOverwriteMode", "dynamic")
     writer.save(path)
     return path
 

@@ -10,6 +10,7 @@ from loupe.operators.quantiles import exact_percentiles
 from loupe.plans import delivery, realty, shop_test, startups
 from loupe.session import scratch_path
 from loupe.sources.io import load_table, write_table
+from loupe.sources.published import publish, read_published
 from loupe.sources.tables import SCHEMAS, read_table
 
 
@@ -37,7 +38,18 @@ def test_listing_ingest_replaces_the_whole_table(spark, sf001):
     out = scratch_path(spark, "listings_again")
     realty.ingest_listings(spark, raw, towns, out, out + "_bad")
     again = realty.ingest_listings(spark, raw.where("year(first_day_exposition) = 2016"), towns, out, out + "_bad")
-    assert {r[0] for r in again.select(F.year("pub_month")).distinct().collect()} == {2016}
+    for table in (again, read_published(spark, out), read_published(spark, out + "_bad")):
+        assert {r[0] for r in table.select(F.year("first_day_exposition")).distinct().collect()} == {2016}
+
+
+def test_publishing_deletes_nothing(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("kept")
+    for n in (5, 2):
+        assert publish(spark.range(n), str(tmp_path), "numbers").count() == n
+    assert read_published(spark, str(tmp_path)).count() == 2
+    assert (tmp_path / "notes.txt").read_text() == "kept"
+    with pytest.raises(ValueError):
+        write_table(spark.range(1), str(tmp_path), mode="overwrite")
 
 
 def test_zero_area_has_no_price_per_metre(spark):
