@@ -11,6 +11,7 @@ Each piece then finds its place from its rank among pieces of its length.
 from __future__ import annotations
 
 import base64
+import json
 import os
 import zlib
 from array import array
@@ -28,11 +29,20 @@ from loupe.llm.tables import number_rows, read_corpus, stored
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
-def load_encoder(ranks_file: bytes):
-    """Byte-pair encoder from the bytes of a file of ranks; special tokens are ordinary text to it."""
+def load_encoder(ranks_file: bytes, added: dict[str, int]):
+    """Byte-pair encoder from the bytes of a file of ranks and the ids of added tokens."""
     import tiktoken
     ranks = {base64.b64decode(t): int(r) for t, r in map(bytes.split, ranks_file.splitlines())}
-    return tiktoken.Encoding("packing", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("packing", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=added)
+
+
+def added_tokens(vocabulary: str) -> dict[str, int]:
+    """Ids of the tokens that stand for one literal each, from the JSON file beside the file of ranks, if there is one."""
+    described = os.path.splitext(vocabulary)[0] + ".json"
+    if not os.path.exists(described):
+        return {}
+    with open(described, encoding="utf-8") as f:
+        return {t["content"]: t["id"] for t in json.load(f)["added_tokens"]}
 
 
 def token_pieces(docs: DataFrame, vocabulary: str, capacity: int = 1024, end_id: int = 2,
@@ -40,18 +50,21 @@ def token_pieces(docs: DataFrame, vocabulary: str, capacity: int = 1024, end_id:
     """Tokenize whole texts and cut those longer than ``capacity``.
 
     All pieces but the first are full. Every text is followed by ``end_id``;
-    a NULL text is empty. Returns id, piece, start, length and ids_crc32.
+    a NULL text is empty. The literal of an added token, such as
+    ``<|endoftext|>``, becomes that token's one id. Returns id, piece, start,
+    length and ids_crc32.
     """
     with open(vocabulary, "rb") as f:
         ranks_file = f.read()
+    added = added_tokens(vocabulary)
     source = docs.select(F.col(f"`{id_col}`").alias("_id"), F.coalesce(F.col(f"`{text_col}`"), F.lit("")).alias("_t"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = load_encoder(ranks_file)
+        encoder = load_encoder(ranks_file, added)
         for batch in batches:
             rows, piece, start, length, crc = [], [], [], [], []
             for i, text in enumerate(batch.column(1)):
-                ids = array("I", [*encoder.encode_ordinary(text.as_py()), end_id]).tobytes()
+                ids = array("I", [*encoder.encode(text.as_py(), allowed_special="all"), end_id]).tobytes()
                 n = len(ids) // 4
                 cuts = [0, *range((n - 1) % capacity + 1, n + 1, capacity)]
                 for k, (a, b) in enumerate(zip(cuts, cuts[1:])):
