@@ -14,8 +14,13 @@ from loupe.llm.tables import read_corpus, stored
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents whose language cannot be told because they hold no letter."""
+    """Drop documents whose language cannot be told because they hold no letter.
+
+    Without any labelled text to learn from, all documents with a letter stay.
+    """
     model = language_id.fit_languages(docs.where(~language_id.held_out()))
+    if model is None:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     found = docs.withColumn("_found", language_id.language_of(F.col("text"), model)["lang"])
     return found.where(F.col("_found") != language_id.UNDETERMINED).drop("_found")
 

@@ -23,3 +23,9 @@ def test_stages_take_odd_and_empty_tables(spark, sf001):
     for table in (docs, docs.limit(0)):
         for _, stage in corpus_pipeline.STAGES:
             assert stage(spark, table, sf001).count() <= 4
+
+
+def test_language_stage_keeps_texts_without_any_labels(spark, sf001):
+    rows = [(1, "a text", None, "s", 6), (2, "Größe", None, "s", 5), (3, "12 + 3", None, "s", 6), (4, None, None, "s", None)]
+    docs = spark.createDataFrame(rows, read_corpus(spark, sf001).schema)
+    assert {r.doc_id for r in corpus_pipeline.keep_known_languages(spark, docs, sf001).collect()} == {1, 2}
