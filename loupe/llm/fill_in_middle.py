@@ -77,7 +77,7 @@ def _by_document(key: tuple) -> int:
     return int.from_bytes(key[0][:4])
 
 
-def sorted_pieces(docs: DataFrame, rates: Rates, chunk: int, id_col: str, text_col: str) -> RDD:
+def sorted_pieces(docs: DataFrame, rates: Rates, chunk: int, id_col: str, text_col: str, partition_bytes: int = 1 << 29) -> RDD:
     """Pieces of all outputs, those of a document together and in order.
 
     Keys hold a digest of the row and the piece's place; the first piece brings the facts.
@@ -88,10 +88,11 @@ def sorted_pieces(docs: DataFrame, rates: Rates, chunk: int, id_col: str, text_c
         facts, pieces = arrange(doc_id, text, rates, chunk)
         return (((key, i), (piece, None if i else facts)) for i, piece in enumerate(pieces))
 
-    rows = docs.select(F.col(f"`{id_col}`"), F.coalesce(F.col(f"`{text_col}`"), F.lit(""))).rdd
-    # Many input splits share a partition, so that the number of shuffle blocks stays far below its square.
-    partitions = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), rows.getNumPartitions() // 8)
-    return rows.flatMap(emit).repartitionAndSortWithinPartitions(partitions, _by_document)
+    texts = docs.select(F.col(f"`{id_col}`"), F.coalesce(F.col(f"`{text_col}`"), F.lit("")).alias("_text"))
+    # Adaptive execution doesn't size these partitions, so their number follows from the bytes to sort.
+    size = texts.agg(F.sum(F.octet_length("_text"))).first()[0] or 0
+    partitions = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), size // partition_bytes)
+    return texts.rdd.flatMap(emit).repartitionAndSortWithinPartitions(partitions, _by_document)
 
 
 def _documents(pieces: Iterator[tuple]) -> Iterator[tuple[bytes, Iterator[tuple]]]:
