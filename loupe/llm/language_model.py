@@ -74,7 +74,7 @@ class Tokens(NamedTuple):
                          two * np.uint32(0x27D4EB2F), three * np.uint32(0x165667B1)], axis=1)
 
 
-def _groups(texts: pa.Array, most: int = 1 << 22) -> Iterator[tuple[slice, list[bytes | None]]]:
+def _groups(texts: pa.Array, most: int = 1 << 20) -> Iterator[tuple[slice, list[bytes | None]]]:
     """Texts in runs of about ``most`` bytes, so that the lists of words stay small."""
     texts = texts.cast(pa.binary())
     sizes = np.cumsum(pa.compute.fill_null(pa.compute.binary_length(texts), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
@@ -136,7 +136,7 @@ class Softmax:
 class LanguageModel:
     """Two softmaxes: one for a word's class and one for the word in its class."""
 
-    def __init__(self, lexicon: Lexicon, side: int = 64, bits: int = 14):
+    def __init__(self, lexicon: Lexicon, side: int = 64, bits: int = 13):
         self.lexicon, self.side = lexicon, side
         self.kept = min(side * side - 2, len(lexicon.numbers))
         # The most frequent words come first, then any other word, then the end.
@@ -201,10 +201,9 @@ def read_lexicon(counts: DataFrame, documents: int, most: int = 1 << 17) -> Lexi
                    tokens + documents, distinct + (documents > 0), max(1.0, once * (once - 1) / (2 * twice + 2)))  # Chao's estimate
 
 
-def fit_model(texts: DataFrame, lexicon: Lexicon, rounds: int = 4, task_bytes: int = 1 << 28) -> LanguageModel:
-    """Learn from all ``texts`` (column _text), a share of them in each round."""
+def fit_model(texts: DataFrame, size: int, lexicon: Lexicon, rounds: int = 4, task_bytes: int = 1 << 28) -> LanguageModel:
+    """Learn from all ``texts`` (columns _id and _text, of ``size`` bytes), a share of them in each round."""
     spark, model = texts.sparkSession, LanguageModel(lexicon)
-    size = texts.agg(F.sum(F.octet_length("_text"))).first()[0] or 0
     tasks = max(spark.sparkContext.defaultParallelism, size // task_bytes)  # each one returns a table of fixed size
 
     def added(a: list[np.ndarray] | None, b: list[np.ndarray] | None) -> list[np.ndarray] | None:
@@ -242,8 +241,10 @@ def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col
     texts = docs.select(F.col(f"`{id_col}`").alias("_id"), F.coalesce(F.col(f"`{text_col}`"), F.lit("")).alias("_text"),
                         F.coalesce(learn, F.lit(False)).alias("_learn"))
     counts = stored(count_words(texts), "word_counts")
-    lexicon = read_lexicon(counts, texts.where("_learn").count())
-    model = fit_model(texts.where("_learn"), lexicon)
+    teaching = texts.where("_learn")
+    documents, size = teaching.agg(F.count("*"), F.coalesce(F.sum(F.octet_length("_text")), F.lit(0))).first()
+    lexicon = read_lexicon(counts, documents)
+    model = fit_model(teaching, size, lexicon)
     sent, below = docs.sparkSession.sparkContext.broadcast(model), float(lexicon.tokens + lexicon.distinct + 1)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
