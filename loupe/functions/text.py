@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 # non-breaking space (U+00A0) and the other Unicode white-space characters.
 _EDGE_SPACE = r"(?U)^\s+|\s+$"
 _SPACE_RUN = r"(?U)\s+"
+_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 
 def _col(c: Column | str) -> Column:
@@ -53,10 +54,10 @@ def is_missing_text(c: Column | str) -> Column:
 def parse_amount(c: Column | str) -> Column:
     """Parse a number written with a decimal comma; placeholders and junk give NULL."""
     t = strip_space(c)
-    value = F.regexp_replace(t, ",", ".").try_cast("double")
-    ok = ~F.lower(t).isin("", "n/a", "nan") & ~F.isnan(value) & \
-        (F.abs(value) != F.lit(float("inf")))
-    return F.when(ok, value)
+    value = F.regexp_replace(t, ",", ".")
+    # A cast alone would also read suffixes such as 5d, and words such as Infinity.
+    number = F.when(value.rlike(_NUMBER), value.try_cast("double"))
+    return F.when(F.abs(number) != F.lit(float("inf")), number)
 
 
 def parse_day(c: Column | str, fmt: str = "dd.MM.yyyy") -> Column:

@@ -18,14 +18,15 @@ def _c(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def distinct_orders(events: DataFrame, order_id: str, keep: Sequence[str]) -> DataFrame:
-    """One row per non-NULL ``order_id`` (redelivered copies of an order collapse).
+def distinct_orders(events: DataFrame, order_id: str, keep: Sequence[str], order_by: Sequence[str]) -> DataFrame:
+    """One row per non-NULL ``order_id`` with the ``keep`` columns of its first event by ``order_by``.
 
-    ``keep`` are columns that are equal on every copy of an order; the shuffle
-    is by order id and carries only order rows.
+    All columns come from that one event, so an order with several events gives the
+    same row in every run. The shuffle is by order id and carries only order rows.
     """
-    return (events.where(F.col(order_id).isNotNull())
-                  .groupBy(order_id).agg(*[F.any_value(c).alias(c) for c in keep]))
+    first = F.min(F.struct(*[F.col(c).alias(f"o{i}") for i, c in enumerate(order_by)], *[F.col(c).alias(f"k_{c}") for c in keep]))
+    return (events.where(F.col(order_id).isNotNull()).groupBy(order_id).agg(first.alias("__first"))
+            .select(order_id, *[F.col(f"__first.k_{c}").alias(c) for c in keep]))
 
 
 def user_day_facts(events: DataFrame, user: str = "user_id", day: str = "day",

@@ -19,6 +19,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loupe.operators.keys import null_safe_join
+from loupe.session import scratch_path
+from loupe.sources.io import write_table
 
 
 def value_counts_ranked(df: DataFrame, value: str, by: Sequence[str] = (),
@@ -86,6 +88,9 @@ def exact_percentiles(df: DataFrame, value: str, probs: Sequence[float],
         # Rows below the bracket meet in one NULL, rows above it are not needed.
         marks.append(F.when(F.col("__v") <= high, F.struct(
             F.lit(p).alias("p"), F.when(F.col("__v") >= low, F.col("__v")).alias("v"))))
+    # Stored, the sketches have a known size: while they are few, Spark broadcasts them and leaves the rows in place.
+    spark = df.sparkSession
+    sketch = spark.read.schema(sketch.schema).parquet(write_table(sketch, scratch_path(spark, "sketches")))
     bracketed = null_safe_join(known, sketch, by) if by else known.crossJoin(F.broadcast(sketch))
     counts = (bracketed.select(*by, "n", F.explode(F.array_compact(F.array(*marks))).alias("__m"))
               .groupBy(*by, "__m.p", "__m.v").agg(F.count(F.lit(1)).alias("cnt"), F.max("n").alias("n")))

@@ -23,14 +23,16 @@ def top_k(df: DataFrame, order_by: Sequence[Column], k: int, by: Sequence[str] =
 
 
 def pivot_table(df: DataFrame, index: Sequence[str], column: Column | str,
-                values: Mapping[str, object], measure: Column) -> DataFrame:
+                values: Mapping[str, object], measure: Column, total: str | None = None) -> DataFrame:
     """Two-way table: one row per ``index``, one column per listed value of ``column``.
 
+    A column called ``total``, if named, sums the measure over all values, listed or not.
     ``values`` maps output column names to the pivot values, so Spark needs no
     extra pass to find the distinct values.
     """
     col = F.col(column) if isinstance(column, str) else column
     aggs = [F.sum(F.when(col == F.lit(v), measure)).alias(name) for name, v in values.items()]
+    aggs += [F.sum(measure).alias(total)] if total else []
     return df.groupBy(*index).agg(*aggs)
 
 

@@ -60,7 +60,7 @@ def _facts(ev: DataFrame, by: tuple[str, ...] = (), event_id: bool = False) -> D
 
 def _orders(ev: DataFrame, keep: tuple[str, ...]) -> DataFrame:
     """Distinct orders of all users (NULL users kept), one row per order_id."""
-    return M.distinct_orders(ev.where(F.col("is_order")), "order_id", keep)
+    return M.distinct_orders(ev.where(F.col("is_order")), "order_id", keep, ("event_ts", "event_id"))
 
 
 # --- Activity -----------------------------------------------------------------
@@ -222,10 +222,8 @@ def cuisine_month_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Platform commission by cuisine and month of 2023 (May to July) with totals."""
     orders = _restaurant_orders(spark, data_dir)
     months = {"m2023_05": "2023-05-01", "m2023_06": "2023-06-01", "m2023_07": "2023-07-01"}
-    wide = pivot_table(orders, ["cuisine"], F.col("month").cast("string"), months,
-                       F.col("commission"))
-    total = orders.groupBy("cuisine").agg(F.sum("commission").alias("total"))
-    out = wide.join(total, "cuisine")
+    out = pivot_table(orders, ["cuisine"], F.col("month").cast("string"), months,
+                      F.col("commission"), total="total")
     return out.select("cuisine", *[F.col(c).cast("decimal(28,2)").alias(c)
                                    for c in list(months) + ["total"]])
 
@@ -569,13 +567,14 @@ def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = read_table(spark, data_dir, "app_events").select("event_id", "event_ts", "received_ts")
     ev = (raw.dropDuplicates(["event_id"])
           .select(F.to_date("event_ts").alias("day"),
-                  ((F.unix_micros(F.col("received_ts").cast("timestamp"))
-                    - F.unix_micros(F.col("event_ts").cast("timestamp"))) / 1e6).alias("lag")))
+                  # A difference of timestamps without zone, so a session's clock change doesn't count.
+                  (F.col("received_ts") - F.col("event_ts")).cast("interval second")
+                  .cast("decimal(18,6)").cast("double").alias("lag")))
     per_day = ev.groupBy("day").agg(F.count(F.lit(1)).alias("n_events"),
                                     F.count_if(F.col("lag") > 3600).alias("n_late"),
                                     F.max("lag").alias("max_lag_s"))
     p99 = exact_percentiles_wide(ev, "lag", {"p99_lag_s": 0.99}, ["day"])
-    return (per_day.join(p99, "day", "left")
+    return (null_safe_join(per_day, p99, ["day"], "left")
             .select("day", "n_events", "n_late",
                     (F.col("n_late") / F.col("n_events")).alias("share_late"),
                     "max_lag_s", "p99_lag_s"))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from loupe.operators.association import contingency, phik_matrix, spearman_pairs
 from loupe.operators.explore import describe_approx
 from loupe.operators.keys import attach_global, null_safe_join
-from loupe.operators.prepare import categorize, count_present, drop_missing, filter_within
+from loupe.operators.prepare import categorize, count_present, drop_missing, filter_within, latest_per_key
 from loupe.operators.quantiles import exact_percentiles_multi, exact_percentiles_wide
 from loupe.operators.reporting import adhoc_sql, calendar, metric_trend, top_k
 from loupe.sources.published import publish
@@ -65,15 +65,18 @@ def ingest_listings(spark: SparkSession, raw: DataFrame, settlements: DataFrame,
                     out_dir: str | None = None, quarantine_dir: str | None = None) -> DataFrame:
     """Validate adverts, write good ones by publication month and bad ones with a reason.
 
-    Exact copies count once. Every run publishes both tables anew, so a rerun
+    Exact copies count once. Every other row is checked, so a bad row goes to the
+    quarantine even if a good one has its id; of good rows with one id, the least in
+    column order stays. Every run publishes both tables anew, so a rerun
     replaces them instead of appending.
     """
     cols = raw.columns
     known = settlements.select("settlement_id").distinct().withColumn("__known", F.lit(True))
-    checked = (raw.dropDuplicates(["listing_id"]).join(known, "settlement_id", "left")
+    # Rows are spread by id first, which serves both the removal of copies and the choice by id.
+    checked = (raw.repartition("listing_id").distinct().join(known, "settlement_id", "left")
                .withColumn("reason", _first_failure(F.col("__known").isNotNull()))
                .drop("__known"))
-    good = (checked.where(F.col("reason").isNull()).drop("reason")
+    good = (latest_per_key(checked.where(F.col("reason").isNull()).drop("reason"), ["listing_id"], [], latest=False)
             .withColumn("pub_month", F.trunc("first_day_exposition", "month")))
     publish(checked.where(F.col("reason").isNotNull()).select(*cols, "reason"), quarantine_dir, "listings_quarantine")
     return publish(good.select(*cols, "pub_month"), out_dir, "listings_clean", partition_by=("pub_month",))
@@ -134,7 +137,7 @@ def price_iqr_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     iqr = F.col("__q3") - F.col("__q1")
     fences = q.select("settlement_type", (F.col("__q1") - 1.5 * iqr).alias("lower"),
                       (F.col("__q3") + 1.5 * iqr).alias("upper"))
-    kept = ads.join(fences, "settlement_type").where(
+    kept = null_safe_join(ads, fences, ["settlement_type"]).where(
         (F.col("last_price") >= F.col("lower")) & (F.col("last_price") <= F.col("upper")))
     return kept.select("listing_id", "settlement_type", "last_price", "lower", "upper")
 
@@ -150,7 +153,7 @@ def settlement_type_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         F.min("last_price").alias("min_price"), F.max("last_price").alias("max_price"))
     med = exact_percentiles_wide(ads, "last_price", {"median_price": 0.5}, ["settlement_type"])
     total = ads.agg(F.count(F.lit(1)).alias("__all"))
-    out = attach_global(agg.join(med, "settlement_type", "left"), total)
+    out = attach_global(null_safe_join(agg, med, ["settlement_type"], "left"), total)
     return out.select("settlement_type", "n_listings", "n_settlements", "sum_price", "mean_price",
                       "median_price", "min_price", "max_price",
                       (F.col("n_listings") / F.col("__all")).alias("share_of_listings"))

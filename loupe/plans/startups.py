@@ -228,7 +228,7 @@ def startup_status_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         F.min("founded").alias("min_founded"), F.max("founded").alias("max_founded"))
     med = exact_percentiles_wide(clean, "funding_total", {"median_funding": 0.5}, ["status"])
     total = clean.agg(F.count(F.lit(1)).alias("__all"))
-    out = attach_global(agg.join(med, "status", "left"), total)
+    out = attach_global(null_safe_join(agg, med, ["status"], "left"), total)
     return out.select("status", "n_companies",
                       (F.col("n_companies") / F.col("__all")).alias("share"), "n_countries",
                       "mean_rounds", "median_funding", "total_funding", "share_with_milestones",

@@ -1,6 +1,7 @@
 """Rules that the sample tables rarely put to the test, on small made-up rows."""
 
 import datetime as dt
+import decimal
 
 import numpy as np
 import pytest
@@ -94,3 +95,65 @@ def test_percentiles_of_a_large_group_with_ties_are_exact(spark):
     for accuracy in (200, 10_000):
         got = {(r.g, r.p): r.value for r in exact_percentiles(df, "v", probs, ["g"], accuracy).collect()}
         assert got == pytest.approx({(g, p): np.quantile(v, p) for g, v in values.items() for p in probs})
+
+
+def _listing(listing_id, **given):
+    return {"listing_id": listing_id, "settlement_id": 1, "first_day_exposition": dt.datetime(2018, 3, 5), "last_price": 5e6,
+            "total_area": 50.0, "rooms": 2, "floor": 1, "open_plan": False} | given
+
+
+TOWNS = [{"settlement_id": 1, "name": "A", "region": "capital", "population": 9},
+         {"settlement_id": 2, "name": "B", "settlement_type": "city", "region": "oblast", "population": 9}]
+
+
+def test_a_bad_row_is_quarantined_even_if_a_good_one_has_its_id(spark):
+    rows = [_listing(1), _listing(1), _listing(1, last_price=-1.0), _listing(1, last_price=-1.0), _listing(1, floor=0),
+            _listing(2, total_area=0.0), _listing(3), _listing(3, rooms=4), _listing(4, settlement_id=9)]
+    folder, out = _tables(spark, listings=rows, settlements=TOWNS), scratch_path(spark, "listings_made_up")
+    good = realty.listings_ingest(spark, folder, out).collect()
+    assert sorted((r.listing_id, r.rooms, r.pub_month) for r in good) == [(1, 2, dt.date(2018, 3, 1)), (3, 2, dt.date(2018, 3, 1))]
+    bad = read_published(spark, out + "_quarantine").collect()
+    assert sorted((r.listing_id, r.reason) for r in bad) == [(1, "floor"), (1, "price"), (2, "area"), (4, "settlement")]
+
+
+def test_adverts_of_an_unknown_settlement_type_stay_in_reports(spark):
+    rows = [_listing(i, last_price=float(i), settlement_id=1 + i % 2) for i in range(1, 21)]
+    folder = _tables(spark, listings=rows, settlements=TOWNS)
+    assert realty.price_iqr_outliers(spark, folder).count() == 20
+    summary = {r.settlement_type: r.median_price for r in realty.settlement_type_summary(spark, folder).collect()}
+    assert summary == {None: 11.0, "city": 10.0}
+
+
+def test_companies_without_status_have_a_median(spark):
+    rows = [{"company_id": i, "funding_total": t, "updated_at": dt.datetime(2013, 1, 1)} for i, t in enumerate(["1,5", "3", "5d", "7f", "Infinity"])]
+    folder = _tables(spark, startups=rows)
+    assert startups.startup_status_summary(spark, folder).first().median_funding == 2.25
+    assert {r.company_id: r.funding_total for r in startups.startups_conform(spark, folder).collect()} == {0: 1.5, 1: 3.0, 2: None, 3: None, 4: None}
+
+
+def test_orders_without_cuisine_have_a_row_in_the_pivot(spark):
+    event = lambda i, rest, month: {"event_id": i, "user_id": 1, "event_ts": dt.datetime(2023, month, 2), "received_ts": dt.datetime(2023, month, 2),
+                                    "event_name": "order", "page_url": "", "order_id": i, "rest_id": rest, "commission": decimal.Decimal(10 * i)}
+    places = [{"rest_id": 1, "city": "a", "commission_rate": 0.1, "joined_at": dt.datetime(2020, 1, 1)},
+              {"rest_id": 2, "city": "a", "cuisine": "thai", "commission_rate": 0.1, "joined_at": dt.datetime(2020, 1, 1)}]
+    folder = _tables(spark, app_events=[event(1, 1, 5), event(2, 2, 6), event(3, 1, 8)], restaurants=places)
+    found = {r.cuisine: (r.m2023_05, r.m2023_06, r.total) for r in delivery.cuisine_month_pivot(spark, folder).collect()}
+    assert found == {None: (10, None, 40), "thai": (None, 20, 20)}
+
+
+def test_lags_do_not_depend_on_the_session_time_zone(spark):
+    # The clocks in New York change between these two times.
+    event = {"event_id": 1, "event_ts": dt.datetime(2023, 3, 12, 1), "received_ts": dt.datetime(2023, 3, 12, 4), "event_name": "menu", "page_url": ""}
+    folder = _tables(spark, app_events=[event])
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        assert delivery.late_arrival_report(spark, folder).first().max_lag_s == 10_800
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_percentiles_leave_the_rows_of_a_large_table_in_place(spark):
+    rows = spark.range(2_000_000).select((F.col("id") % 5).alias("g"), F.col("id").cast("double").alias("v"))
+    plan = exact_percentiles(rows, "v", [0.5], ["g"])._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan

@@ -2,11 +2,11 @@
 
 import pytest
 
-from loupe.plans import delivery, realty, shop_test, startups
+from loupe.plans import audience, delivery, realty, shop_test, startups
 from loupe.plans.sql import oracle_queries
 from tests.compare import assert_same, duckdb_result
 
-MODULES = (delivery, realty, startups, shop_test)
+MODULES = (audience, delivery, realty, startups, shop_test)
 SQL = oracle_queries()
 
 
