@@ -15,12 +15,15 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loupe.llm.tables import read_corpus, stored
+from loupe.llm.tables import read_corpus, stored, unused_name
 
 #: 1 where the word counts, 0 where it is ignored. Together the two masks hit
 #: every passage of at least 13 words of which up to a fifth has been replaced.
 MASKS = ("11111", "111011")
 
+#: The same for items of 5 to 12 words. Shorter items must be there word for word.
+SHORT_MASKS = ("1111", "10111", "11011", "11101")
+
 #: So many words may have been added or left out, on balance, between a seed and any other word of its passage.
 SLACK = 2
 
@@ -29,6 +32,11 @@ def _words(text: Column) -> Column:
     return F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda w: w != "")
 
 
+def _masks_of(words: int, masks: tuple[str, ...]) -> tuple[str, ...]:
+    """The masks that are sure to hit an item of so many words with up to a fifth of them replaced."""
+    return masks if words >= 13 else SHORT_MASKS if words >= 5 else ("1" * words,)
+
+
 def _seeds(texts: DataFrame, masks: tuple[str, ...]) -> DataFrame:
     """Rows of _key, position and seed for every window of every mask."""
     hashed = texts.select("_key", F.transform("_words", lambda w: F.xxhash64(w)).alias("_h"))
@@ -111,8 +119,8 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, similarity: float
     """Documents that quote ``least_words`` words of a benchmark item, or all of a shorter one.
 
     At least ``similarity`` of the quoted words must be equal and in order;
-    words added or left out count like replaced ones. Case and punctuation don't count. Texts that are NULL or shorter than the
-    shortest mask, and such items, match nothing. Repeated rows of either
+    words added or left out count like replaced ones. Case and punctuation don't count. Items of fewer than
+    five words must be there in full. Texts and items without words match nothing. Repeated rows of either
     table are reported once per distinct row and item.
 
     The benchmark's seeds are broadcast in blocks of about ``broadcast_seeds``
@@ -124,7 +132,13 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, similarity: float
     """
     items = stored(benchmark.select(F.col(f"`{item_col}`").alias("_item"), _words(F.col(f"`{item_text_col}`")).alias("_words"))
                    .where("_words is not null").distinct().withColumn("_key", F.xxhash64("_item", "_words")), "items")
-    seeds = stored(_seeds(items, masks).select("seed", F.col("_key").alias("_item_key"), F.col("position").alias("_at")), "seeds")
+    # Shorter seeds cost another look at every text, so only lengths that the benchmark has ask for them.
+    short = [n for n, in items.select(F.size("_words")).where(F.size("_words").between(1, 12)).distinct().collect()]
+    own = {_masks_of(n, masks): [m for m in short if _masks_of(m, masks) == _masks_of(n, masks)] for n in short}
+    parts = [_seeds(items.where(F.size("_words") >= 13), masks)] + [
+        _seeds(items.where(F.size("_words").isin(lengths)), these) for these, lengths in own.items()]
+    masks = tuple(dict.fromkeys([*masks, *(m for these in own for m in these)]))
+    seeds = stored(reduce(DataFrame.unionByName, parts).select("seed", F.col("_key").alias("_item_key"), F.col("position").alias("_at")), "seeds")
     rows = _keyed(docs, id_col, text_col)
     windows = _seeds(rows.select("_key", _words(F.col("_text")).alias("_words")), masks)
     blocks = 1 + seeds.count() // broadcast_seeds
@@ -155,8 +169,9 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_
                       **options) -> DataFrame:
     """``docs`` without the documents that quote a benchmark item."""
     found = benchmark_overlaps(docs, benchmark, id_col=id_col, text_col=text_col, **options)
-    return (docs.join(stored(found.select(F.col("_key").alias("_contaminated")).distinct(), "contaminated"),
-                      F.xxhash64(F.col(f"`{id_col}`"), F.col(f"`{text_col}`")) == F.col("_contaminated"), "left_anti"))
+    key = unused_name(docs, "_contaminated")
+    return (docs.join(stored(found.select(F.col("_key").alias(key)).distinct(), "contaminated"),
+                      F.xxhash64(F.col(f"`{id_col}`"), F.col(f"`{text_col}`")) == F.col(key), "left_anti"))
 
 
 def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:

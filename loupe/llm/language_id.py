@@ -7,7 +7,6 @@ spelling habits, so their pairs get machines trained on nothing else.
 
 from __future__ import annotations
 
-import re
 from itertools import combinations
 
 import numpy as np
@@ -23,7 +22,6 @@ FAMILIES = {"da": "germanic", "de": "germanic", "en": "germanic", "nl": "germani
 UNDETERMINED = "und"
 BINS = 2048
 
-_LETTER = re.compile(r"[^\W\d_]")
 _KEEP = np.array([b if b >= 128 or chr(b).isalpha() else 32 for b in range(256)], np.uint32)
 
 
@@ -131,7 +129,7 @@ def language_of(text: Column, model: LanguageModel | None) -> Column:
     @F.pandas_udf("lang string, score double")
     def predicted(texts: pd.Series) -> pd.DataFrame:
         out = pd.DataFrame({"lang": [UNDETERMINED] * len(texts), "score": 0.0})
-        known = [i for i, t in enumerate(texts) if t and _LETTER.search(t)] if model else []
+        known = [i for i, t in enumerate(texts) if t and any(map(str.isalpha, t))] if model else []
         for at in range(0, len(known), 512):
             rows = known[at:at + 512]
             lang, score = model.predict(np.array([trigram_vector(texts.iloc[i]) for i in rows], float))

@@ -1,7 +1,7 @@
 """Scoring text by a hashed maximum-entropy language model.
 
 The chance of each word depends on the words before it: the last one, the last
-two together, and single words further back (skips). Features share a table of
+two together, and the one before the last by itself (a skip). Features share a table of
 weights by hashing. A word is predicted in two steps, first its class, then
 the word within the class, so that no softmax runs over the whole vocabulary.
 All words outside the model's vocabulary are one outcome of it, shared out among them by
@@ -67,11 +67,11 @@ class Tokens(NamedTuple):
         return cls(words, numbers, starts)
 
     def features(self, end: int) -> np.ndarray:
-        """Four hashes for each token: the word before it, the last two, and the single words two and three back."""
+        """Three hashes for each token: the word before it, the last two, and, skipping one, the word two back."""
         place = np.arange(len(self.numbers)) - np.repeat(self.starts, np.diff(self.starts, append=len(self.numbers)))
-        one, two, three = (np.where(place >= k, np.roll(self.numbers, k), end).astype(np.uint32) + np.uint32(1) for k in (1, 2, 3))
+        one, two = (np.where(place >= k, np.roll(self.numbers, k), end).astype(np.uint32) + np.uint32(1) for k in (1, 2))
         return np.stack([one * np.uint32(0x9E3779B1), one * np.uint32(0x85EBCA6B) + two * np.uint32(0xC2B2AE35),
-                         two * np.uint32(0x27D4EB2F), three * np.uint32(0x165667B1)], axis=1)
+                         two * np.uint32(0x27D4EB2F)], axis=1)
 
 
 def _groups(texts: pa.Array, most: int = 1 << 20) -> Iterator[tuple[slice, list[bytes | None]]]:

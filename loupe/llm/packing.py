@@ -36,13 +36,26 @@ def load_encoder(ranks_file: bytes, added: dict[str, int]):
     return tiktoken.Encoding("packing", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=added)
 
 
-def added_tokens(vocabulary: str) -> dict[str, int]:
-    """Ids of the tokens that stand for one literal each, from the JSON file beside the file of ranks, if there is one."""
-    described = os.path.splitext(vocabulary)[0] + ".json"
-    if not os.path.exists(described):
-        return {}
-    with open(described, encoding="utf-8") as f:
-        return {t["content"]: t["id"] for t in json.load(f)["added_tokens"]}
+def _load_tokenizer(description: str | None):
+    """The same vocabulary in the slower tokenizers library, whose split has no limit on the length of a run."""
+    from tokenizers import Tokenizer
+    if description is None:
+        raise ValueError("a text has too long a run of white space for the file of ranks alone; put the tokenizer's JSON file beside it")
+    return Tokenizer.from_str(description)
+
+
+def _description(vocabulary: str) -> str | None:
+    """The JSON file beside the file of ranks, if there is one."""
+    path = os.path.splitext(vocabulary)[0] + ".json"
+    if not os.path.exists(path):
+        return None
+    with open(path, encoding="utf-8") as f:
+        return f.read()
+
+
+def added_tokens(description: str | None) -> dict[str, int]:
+    """Ids of the tokens that stand for one literal each."""
+    return {t["content"]: t["id"] for t in json.loads(description)["added_tokens"]} if description else {}
 
 
 def token_pieces(docs: DataFrame, vocabulary: str, capacity: int = 1024, end_id: int = 2,
@@ -56,15 +69,25 @@ def token_pieces(docs: DataFrame, vocabulary: str, capacity: int = 1024, end_id:
     """
     with open(vocabulary, "rb") as f:
         ranks_file = f.read()
-    added = added_tokens(vocabulary)
+    description = _description(vocabulary)
+    added = added_tokens(description)
     source = docs.select(F.col(f"`{id_col}`").alias("_id"), F.coalesce(F.col(f"`{text_col}`"), F.lit("")).alias("_t"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = load_encoder(ranks_file, added)
+        encoder, tokenizer = load_encoder(ranks_file, added), None
+
+        def encode(text: str) -> list[int]:
+            nonlocal tokenizer
+            try:
+                return encoder.encode(text, allowed_special="all")
+            except ValueError:  # a run of white space beyond what the split pattern can take
+                tokenizer = tokenizer or _load_tokenizer(description)
+                return tokenizer.encode(text, add_special_tokens=False).ids
+
         for batch in batches:
             rows, piece, start, length, crc = [], [], [], [], []
             for i, text in enumerate(batch.column(1)):
-                ids = array("I", [*encoder.encode(text.as_py(), allowed_special="all"), end_id]).tobytes()
+                ids = array("I", [*encode(text.as_py()), end_id]).tobytes()
                 n = len(ids) // 4
                 cuts = [0, *range((n - 1) % capacity + 1, n + 1, capacity)]
                 for k, (a, b) in enumerate(zip(cuts, cuts[1:])):

@@ -16,11 +16,11 @@ from itertools import combinations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loupe.llm.components import connected_components
-from loupe.llm.tables import read_corpus, stored
+from loupe.llm.tables import read_corpus, stored, unused_name
 
 #: (first bit, bits) of the segments, and of the two halves of each.
 SEGMENTS = ((0, 22), (22, 21), (43, 21))
@@ -168,20 +168,25 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, bits: int = MAX_BITS,
     NULL text counts as empty; texts without words share fingerprint 0. A NULL
     id is never the smallest unless its whole component has none.
 
-    Returns id, print (the fingerprint as a signed long) and component_id.
+    Returns id, print (the fingerprint as a signed long), component_id and _key, a hash of the row's id and text.
     """
     @F.pandas_udf("long")
     def fingerprints(texts: pd.Series) -> pd.Series:
         return pd.Series(np.array([fingerprint(t, shingle) for t in texts], np.uint64).view(np.int64))
 
-    rows = stored(docs.select(F.col(f"`{id_col}`").alias("_id"), fingerprints(F.col(f"`{text_col}`")).alias("print")), "prints")
+    rows = stored(docs.select(F.col(f"`{id_col}`").alias("_id"), fingerprints(F.col(f"`{text_col}`")).alias("print"),
+                              _row_key(id_col, text_col).alias("_key")), "prints")
     prints = stored(rows.groupBy("print").agg(F.min("_id").alias("_first")), "distinct_prints")
     groups = connected_components(similar_prints(prints, bits)).withColumnRenamed("node", "print")
     labelled = stored(prints.join(groups, "print", "left")
                       .withColumn("component", F.coalesce("component", "print")), "components")
     first = labelled.groupBy("component").agg(F.min("_first").alias("component_id"))
     return (rows.join(labelled.join(first, "component").select("print", "component_id"), "print")
-            .select(F.col("_id").alias(id_col), "print", "component_id"))
+            .select(F.col("_id").alias(id_col), "print", "component_id", "_key"))
+
+
+def _row_key(id_col: str, text_col: str) -> Column:
+    return F.xxhash64(F.col(f"`{id_col}`"), F.col(f"`{text_col}`"))
 
 
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -194,8 +199,10 @@ def drop_near_duplicates(docs: DataFrame, shingle: int = 4, bits: int = MAX_BITS
                          id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with one document of each near-duplicate component: the one with the smallest id.
 
-    Rows without id stay, and so do rows that repeat the smallest id.
+    Rows without id stay, and so do rows that repeat the smallest id. Where texts share
+    an id, each is judged by its own component.
     """
     found = near_duplicates(docs, shingle, bits, id_col, text_col)
-    gone = found.where(F.col(id_col) != F.col("component_id")).select(F.col(id_col).alias("_gone"))
-    return docs.join(gone, F.col(f"`{id_col}`") == F.col("_gone"), "left_anti")
+    key = unused_name(docs, "_gone")
+    gone = found.where(F.col(f"`{id_col}`") != F.col("component_id")).select(F.col("_key").alias(key))
+    return docs.join(gone, _row_key(id_col, text_col) == F.col(key), "left_anti")

@@ -24,6 +24,14 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def unused_name(df: DataFrame, name: str) -> str:
+    """``name``, lengthened until no column of ``df`` is called that; upper and lower case are the same to Spark."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def number_rows(df: DataFrame, group: str, order: Sequence[str], output: str,
                 rows_per_bucket: int = 50_000) -> DataFrame:
     """Number the rows of each ``group`` from 0 without gaps.

@@ -38,6 +38,8 @@ def test_packed_pieces_restore_every_document(spark):
     rows += [(100, None), (101, ""), (None, "no id"), rows[0], (102, "word " * 40_000)]
     # Made-up texts that hold the literal of an added token.
     rows += [(103, "one<|endoftext|>two <|endoftext|>"), (104, "<|endoftext|>" * 200), (105, "<|endoftext| >")]
+    # Runs of white space that are too long for the split pattern of the file of ranks.
+    rows += [(106, "x" + " " * 1_000_000 + "y"), (107, "\n" * 1_100_000)]
     ids = {(i, t): array("I", tokenizer.encode(t or "", add_special_tokens=False).ids + [2]) for i, t in set(rows)}
     found = pack_documents(spark.createDataFrame(rows, TEXT), default_vocabulary(), capacity=128).collect()
     assert Counter(r.doc_id for r in found) == Counter(i for i, t in rows for _ in range(-(-len(ids[i, t]) // 128)))
