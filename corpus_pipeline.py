@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loupe.llm import decontaminate, exact_dedup, language_id, packing, simhash
-from loupe.llm.tables import read_corpus, stored
+from loupe.llm.tables import read_corpus, stored, unused_name
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -21,8 +21,9 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     model = language_id.fit_languages(docs.where(~language_id.held_out()))
     if model is None:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    found = docs.withColumn("_found", language_id.language_of(F.col("text"), model)["lang"])
-    return found.where(F.col("_found") != language_id.UNDETERMINED).drop("_found")
+    found = unused_name(docs, "_found")
+    known = docs.withColumn(found, language_id.language_of(F.col("text"), model)["lang"])
+    return known.where(F.col(found) != language_id.UNDETERMINED).drop(found)
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
