@@ -54,6 +54,29 @@ def merge_periods(days: DataFrame, grains: Sequence[str] = ("day", "week", "mont
                          value(0.5).alias("median_est"), value(0.9).alias("p90_est"))
 
 
+def group_sketches(events: DataFrame, by: str, user: str = "user_id") -> DataFrame:
+    """One theta sketch of the known users of each value of ``by``, NULL being a value of its own."""
+    return (events.where(F.col(user).isNotNull()).groupBy(by)
+            .agg(F.theta_sketch_agg(user, USER_SKETCH).alias("users")))
+
+
+def shared_users(sketches: DataFrame, by: str) -> DataFrame:
+    """Estimated users of every two groups, and of both at once, from the sketches of :func:`group_sketches`.
+
+    The error of ``both_est`` is about 0.4% of all users of the two groups. Groups without a name
+    are left out. Returns ``by`` followed by _a and _b, users_a_est, users_b_est and both_est.
+    """
+    named = sketches.where(F.col(by).isNotNull())
+    names = named.agg(F.sort_array(F.collect_set(by)).alias("names"))  # one short name per group
+    pairs = (names.select("names", F.posexplode("names").alias("at", "a"))
+             .select("a", F.explode(F.slice("names", F.col("at") + 2, F.greatest(F.size("names"), F.lit(1)))).alias("b")))
+    members = pairs.select("a", "b", F.explode(F.array("a", "b")).alias(by))
+    size = lambda which: F.max(F.when(F.col(by) == F.col(which), F.theta_sketch_estimate("users"))).alias(f"users_{which}_est")
+    return (members.join(named, by).groupBy("a", "b")
+            .agg(size("a"), size("b"), F.theta_sketch_estimate(F.theta_intersection_agg("users")).alias("both_est"))
+            .select(F.col("a").alias(f"{by}_a"), F.col("b").alias(f"{by}_b"), "users_a_est", "users_b_est", "both_est"))
+
+
 def user_bitmaps(events: DataFrame, by: Sequence[str], groups: dict[str, Column], user: str = "user_id") -> DataFrame:
     """Per combination of ``by``, one bitmap of user ids for each named condition in ``groups``.
 

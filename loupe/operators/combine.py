@@ -26,6 +26,21 @@ def merge_tables(left: DataFrame, right: DataFrame, on: Sequence[str], how: str
     return left.join(right, list(on), how)
 
 
+def attribute_events(units: DataFrame, events: DataFrame, unit: str, start: str, ts: str, days: int) -> DataFrame:
+    """Each unit with its events in ``[start, start + days)``; units without any have one row of NULLs.
+
+    ``units`` has one row per unit. Rows meet by unit and day, so a very active unit's events
+    stay spread over tasks, and if the units are few, no event is shuffled before the join.
+    Exact copies of an event count once and are removed among the attributed events only.
+    """
+    end = F.col(start) + F.make_dt_interval(F.lit(days))
+    by_day = units.withColumn("__day", F.explode(F.sequence(F.to_date(start), F.to_date(end), F.expr("INTERVAL 1 DAY"))))
+    found = (events.withColumn("__day", F.to_date(ts)).join(by_day, [unit, "__day"])
+             .where((F.col(ts) >= F.col(start)) & (F.col(ts) < end)).drop("__day").distinct())
+    idle = units.join(found.select(unit).distinct(), unit, "left_anti")
+    return found.unionByName(idle, allowMissingColumns=True)
+
+
 def union_tables(dfs: Sequence[DataFrame], distinct: bool = False) -> DataFrame:
     """Stack tables by column name; columns missing from a table become NULL."""
     out = dfs[0]

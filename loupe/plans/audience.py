@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loupe.functions.text import canonical_text
+from loupe.functions.text import canonical_category, canonical_text
 from loupe.operators import audience as A
 from loupe.operators.metrics import distinct_orders
 from loupe.plans.delivery import app_log
@@ -26,6 +26,17 @@ def app_period_kpis(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return A.merge_periods(publish(days, out_dir, "app_days"))
 
 
+def channel_overlap(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """How many users every two acquisition channels share, from one stored sketch per channel.
+
+    A high ``share_of_smaller`` means that the two channels pay for the same people.
+    """
+    log = app_log(spark, data_dir).select("user_id", canonical_category("source").alias("source"))
+    pairs = A.shared_users(publish(A.group_sketches(log, "source"), out_dir, "channel_sketches"), "source")
+    smaller = F.least("users_a_est", "users_b_est")
+    return pairs.withColumn("share_of_smaller", F.try_divide(F.col("both_est").cast("double"), smaller.cast("double")))
+
+
 def audience_cube(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Exact users and buyers for every mix of month, city, device and channel, as a table.
 

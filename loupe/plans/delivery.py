@@ -26,7 +26,7 @@ from loupe.operators.prepare import latest_per_key
 from loupe.operators.quantiles import exact_percentiles_wide
 from loupe.operators.reporting import calendar, metric_trend, pivot_table, top_k
 from loupe.session import scratch_path
-from loupe.sources.io import load_table, write_table
+from loupe.sources.io import file_ranges, load_table, write_clustered, write_table
 from loupe.sources.published import publish
 from loupe.sources.tables import SCHEMAS, read_table
 
@@ -400,6 +400,18 @@ def events_export_roundtrip(spark: SparkSession, data_dir: str, fmt: str = "parq
 
 # --- Funnel, users and channels ---------------------------------------------
 
+def app_events_clustered(spark: SparkSession, data_dir: str, out_dir: str | None = None, files: int = 64) -> DataFrame:
+    """Export the log sorted by city and time, so that reports on a city's period read few files.
+
+    Writes one row per event to ``out_dir`` and returns what each file covers.
+    """
+    log = app_log(spark, data_dir).dropDuplicates(["event_id"]).select(
+        "event_id", "user_id", "event_ts", "name", F.col("city_key").alias("city"), "rest_id", "order_id", "revenue", "commission")
+    by = ("city", "event_ts")
+    path = write_clustered(log, out_dir or scratch_path(spark, "app_events_clustered"), by, files)
+    return file_ranges(load_table(spark, path, schema=log.schema), by)
+
+
 def app_funnel_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users reaching each funnel step per day with step-to-step conversion."""
     ev = app_log(spark, data_dir).where(F.col("user_id").isNotNull())

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from loupe.functions.stats import chi2_p_upper, holm_adjust, t_p_two_sided
 from loupe.functions.text import strip_space
+from loupe.operators import combine
 from loupe.operators import experiments as X
 from loupe.operators.keys import attach_global
 from loupe.operators.quantiles import exact_percentiles_wide
@@ -53,20 +54,9 @@ def units(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def attributed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each unit with its events inside the horizon; one NULL-event row if it has none.
-
-    Exact copies of an event row count once. The join is an equi-join on the
-    user with the time window as an extra condition, so no row pairs are
-    formed across users.
-    """
-    u = units(spark, data_dir)
-    ev = read_table(spark, data_dir, "test_events").distinct().alias("e")
-    cond = ((F.col("u.user_id") == F.col("e.user_id"))
-            & (F.col("e.event_ts") >= F.col("u.first_date"))
-            & (F.col("e.event_ts") < F.col("u.first_date") + F.expr(f"INTERVAL {HORIZON_DAYS} DAYS")))
-    return u.alias("u").join(ev, cond, "left").select(
-        "u.user_id", "u.grp", "u.first_date", "u.in_other_test", "u.region", "u.device",
-        "e.event_ts", "e.event_name", "e.details")
+    """Each unit with its events inside the horizon; one NULL-event row if it has none."""
+    return combine.attribute_events(units(spark, data_dir), read_table(spark, data_dir, "test_events"),
+                                    "user_id", "first_date", "event_ts", HORIZON_DAYS)
 
 
 def attribute_events(spark: SparkSession, data_dir: str) -> DataFrame:

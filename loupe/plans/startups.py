@@ -7,6 +7,7 @@ and every company-level job starts from its rows.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -68,83 +69,41 @@ def startups_conform(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return publish(companies(spark, data_dir).select(*CLEAN_COLUMNS), out_dir, "startups_clean")
 
 
-# Hash buckets of company_id in the merged table; a batch rewrites only its own.
+# Partitions of the merged table; a batch rewrites only those that its companies fall in.
 MERGE_BUCKETS = 64
 
 
-def merge_latest(spark: SparkSession, batch: DataFrame, table_dir: str, batch_id: str,
-                 buckets: int = MERGE_BUCKETS) -> int:
+def merge_latest(spark: SparkSession, batch: DataFrame, table_dir: str) -> int:
     """Merge one batch of raw records into the clean company table at ``table_dir``.
 
-    The table is split into ``buckets`` hash buckets of ``company_id``, each
-    kept as numbered versions ``data/bucket=<b>/v=<n>``, plus a log of which
-    version of each bucket is current. A batch reads only the current versions
-    of the buckets its companies fall in, and writes their next versions, so
-    its cost follows the batch, not the table. A company's row is replaced only
-    by a version with a greater ``updated_at``, so batch order does not matter
-    and merging a batch again changes nothing. New versions are written before
-    the log names them, so a stop in between leaves the table as it was, and
-    rerunning the batch rewrites those same unnamed versions. A table keeps the
-    number of buckets it began with; another one is refused. Returns the number
-    of buckets rewritten.
+    The table is partitioned by a hash of ``company_id``. A batch reads and
+    overwrites only the partitions of its companies, so its cost follows the batch and
+    not the table. A company's row is replaced only by a version with a greater
+    ``updated_at``, so batch order does not matter and merging a batch again changes
+    nothing. Returns the number of partitions rewritten.
     """
-    root = table_dir.rstrip("/")
-    incoming = conform_startups(batch).withColumn("bucket", _bucket("company_id", buckets))
-    touched = sorted(r[0] for r in incoming.select("bucket").distinct().collect())
+    incoming = conform_startups(batch).withColumn(
+        "bucket", F.pmod(F.xxhash64("company_id"), F.lit(MERGE_BUCKETS)).cast("int"))
+    touched = [b for b, in incoming.select("bucket").distinct().collect()]
     if not touched:
         return 0
-    current = _current_versions(spark, root, buckets)
-    existing = [b for b in touched if b in current]
-    merged = incoming.withColumn("stored", F.lit(False))
-    if existing:
-        kept = _read_buckets(spark, root, {b: current[b] for b in existing})
-        merged = merged.unionByName(kept.withColumn("stored", F.lit(True)))
-    merged = latest_per_key(merged, ["company_id"], ["updated_at", "stored"]).drop("stored")
-    next_version = F.coalesce(
-        F.element_at(F.create_map(*[x for b in existing for x in (F.lit(b), F.lit(current[b] + 1))]),
-                     F.col("bucket")) if existing else F.lit(None), F.lit(0))
-    write_table(merged.withColumn("v", next_version), f"{root}/data",
-                partition_by=("bucket", "v"), mode="overwrite")
-    entries = [(b, current.get(b, -1) + 1, batch_id, buckets) for b in touched]
-    log = spark.createDataFrame(entries, VERSION_SCHEMA)
-    write_table(log, f"{root}/_versions", mode="append")
-    return len(touched)
-
-
-def _bucket(col: str, buckets: int) -> F.Column:
-    return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int")
-
-
-VERSION_SCHEMA = "bucket INT, version INT, batch STRING, buckets INT"
-
-
-def _current_versions(spark: SparkSession, root: str, buckets: int | None = None) -> dict[int, int]:
-    """Current version per bucket; at most one row per bucket reaches the driver."""
     try:
-        rows = (spark.read.schema(VERSION_SCHEMA).parquet(f"{root}/_versions")
-                .groupBy("bucket").agg(F.max("version"), F.max("buckets")).collect())
-    except Exception as exc:  # no batch merged yet
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return {}
-        raise
-    if buckets is not None and any(n != buckets for _, _, n in rows):
-        raise ValueError(f"{root} has {rows[0][2]} buckets, not {buckets}")
-    return {int(b): int(v) for b, v, _ in rows}
-
-
-def _read_buckets(spark: SparkSession, root: str, versions: dict[int, int]) -> DataFrame:
-    paths = [f"{root}/data/bucket={b}/v={v}" for b, v in sorted(versions.items())]
-    return (spark.read.option("basePath", f"{root}/data").parquet(*paths)
-            .drop("v").withColumn("bucket", F.col("bucket").cast("int")))
+        table = spark.read.schema(incoming.schema).parquet(table_dir)
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+        table = incoming.limit(0)  # the first batch
+    stored = table.where(F.col("bucket").isin(touched)).withColumn("stored", F.lit(True))
+    merged = latest_per_key(incoming.withColumn("stored", F.lit(False)).unionByName(stored),
+                            ["company_id"], ["updated_at", "stored"]).drop("stored")
+    # The rows come in part from the files that are about to be replaced, so they are kept apart from them first.
+    write_table(merged.checkpoint(), table_dir, partition_by=("bucket",), mode="overwrite")
+    return len(touched)
 
 
 def read_merged(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The current rows of a table maintained by :func:`merge_latest`."""
-    root = table_dir.rstrip("/")
-    current = _current_versions(spark, root)
-    if not current:
-        raise FileNotFoundError(f"no batch merged into {table_dir}")
-    return _read_buckets(spark, root, current).drop("bucket")
+    """The rows of a table maintained by :func:`merge_latest`."""
+    return spark.read.parquet(table_dir).drop("bucket")
 
 
 def startups_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:

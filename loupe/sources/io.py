@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _FORMATS = {"parquet", "csv", "json", "orc"}
@@ -49,6 +50,23 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet",
     return path
 
 
+def write_clustered(df: DataFrame, path: str, by: Sequence[str], files: int) -> str:
+    """Write Parquet files that each hold a narrow range of the ``by`` columns, in their order.
+
+    A reader that filters by the first column, or by several, skips all files whose stored
+    minimum and maximum exclude the values. A value that fills many files is split by
+    the next column. ``files`` is the most that are written.
+    """
+    df.repartitionByRange(files, *by).sortWithinPartitions(*by).write.parquet(path)
+    return path
+
+
+def file_ranges(df: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Rows and the least and greatest value of each ``by`` column in every file that ``df`` reads."""
+    return df.groupBy(F.col("_metadata.file_name").alias("file")).agg(
+        F.count(F.lit(1)).alias("n_rows"), *[f(c).alias(f"{name}_{c}") for c in by for name, f in (("min", F.min), ("max", F.max))])
+
+
 def _format_options(fmt: str, read: bool) -> dict[str, str]:
     # Text formats need explicit conventions so that a written table reads back
     # unchanged: microsecond timestamps, and NULL kept apart from empty text.

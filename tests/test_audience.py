@@ -7,7 +7,8 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
-from loupe.operators.audience import count_at_every_level, merge_periods, summarise_days, user_bitmaps
+from loupe.operators.audience import count_at_every_level, group_sketches, merge_periods, shared_users, summarise_days, user_bitmaps
+from loupe.operators.combine import venn_regions
 
 
 def test_periods_merged_from_days_equal_exact_figures(spark):
@@ -64,3 +65,17 @@ def test_bitmaps_count_exactly_at_every_level(spark):
                     buyers[cell].add(user)
         expected |= {(*cell, len(ids), len(buyers[cell])) for cell, ids in users.items()}
     assert found == expected
+
+
+def test_shared_users_are_close_to_the_exact_overlap(spark):
+    # Made-up channels with 40,000, 30,000 and 10 users; the last one shares none.
+    log = spark.sql("""select id user_id, 'ads' source from range(40000) union all select id + 25000, 'mail' from range(30000)
+                       union all select id + 900000, 'new' from range(10) union all select null, 'ads' union all select 5, null""")
+    found = {(r.source_a, r.source_b): r for r in shared_users(group_sketches(log, "source"), "source").collect()}
+    regions = venn_regions({s: log.where(F.col("source") == s) for s in ("ads", "mail")}, "user_id")
+    exact = regions.where("in_ads and in_mail").first().n
+    assert set(found) == {("ads", "mail"), ("ads", "new"), ("mail", "new")}
+    assert found["ads", "mail"].both_est == pytest.approx(exact, abs=0.02 * 55_000)
+    assert found["ads", "mail"].users_a_est == pytest.approx(40_000, rel=0.02)
+    assert found["ads", "new"].both_est == 0 and found["mail", "new"].users_b_est == 10
+    assert shared_users(group_sketches(log.limit(0), "source"), "source").count() == 0

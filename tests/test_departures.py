@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from loupe.operators.quantiles import exact_percentiles
 from loupe.plans import delivery, realty, shop_test, startups
 from loupe.session import scratch_path
-from loupe.sources.io import load_table, write_table
+from loupe.sources.io import file_ranges, load_table, write_clustered, write_table
 from loupe.sources.published import publish, read_published
 from loupe.sources.tables import SCHEMAS, read_table
 
@@ -80,7 +80,7 @@ def test_equal_update_time_leaves_the_stored_company(spark):
         SCHEMAS["startups"])
     table = scratch_path(spark, "merge_tie")
     for status, when in (("acquired", at), ("operating", at), ("closed", at - dt.timedelta(1))):
-        startups.merge_latest(spark, batch(status, when), table, status)
+        startups.merge_latest(spark, batch(status, when), table)
         assert startups.read_merged(spark, table).first().status == "acquired"
     with pytest.raises(ValueError, match="buckets"):
         startups.merge_latest(spark, batch("ipo", at), table, "other", buckets=8)
@@ -157,3 +157,17 @@ def test_percentiles_leave_the_rows_of_a_large_table_in_place(spark):
     rows = spark.range(2_000_000).select((F.col("id") % 5).alias("g"), F.col("id").cast("double").alias("v"))
     plan = exact_percentiles(rows, "v", [0.5], ["g"])._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_a_clustered_export_lets_readers_skip_files(spark):
+    rows = spark.range(50_000).select(
+        F.when(F.col("id") % 3 > 0, F.lit("capital")).otherwise(F.concat(F.lit("town"), F.pmod(F.hash("id"), F.lit(20)))).alias("city"),
+        F.pmod(F.xxhash64("id"), F.lit(1000)).alias("at"), "id")
+    path = write_clustered(rows, scratch_path(spark, "clustered"), ("city", "at"), 40)
+    files = file_ranges(spark.read.parquet(path), ("city", "at")).collect()
+    assert sum(f.n_rows for f in files) == 50_000 and 30 <= len(files) <= 40
+    wanted = (F.col("city") == "capital") & F.col("at").between(100, 149)
+    needed = [f for f in files if f.min_city <= "capital" <= f.max_city and f.min_at <= 149 and f.max_at >= 100]
+    assert len(needed) <= 4
+    key = lambda df: sorted(r.id for r in df.where(wanted).collect())
+    assert key(spark.read.parquet(*[f"{path}/{f.file}" for f in needed])) == key(rows)
