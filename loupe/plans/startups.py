@@ -73,17 +73,18 @@ def startups_conform(spark: SparkSession, data_dir: str, out_dir: str | None = N
 MERGE_BUCKETS = 64
 
 
-def merge_latest(spark: SparkSession, batch: DataFrame, table_dir: str) -> int:
+def merge_latest(spark: SparkSession, batch: DataFrame, table_dir: str, buckets: int = MERGE_BUCKETS) -> int:
     """Merge one batch of raw records into the clean company table at ``table_dir``.
 
-    The table is partitioned by a hash of ``company_id``. A batch reads and
+    The table is partitioned by a hash of ``company_id`` into ``buckets``, a number
+    that it keeps; another one is refused. A batch reads and
     overwrites only the partitions of its companies, so its cost follows the batch and
     not the table. A company's row is replaced only by a version with a greater
     ``updated_at``, so batch order does not matter and merging a batch again changes
     nothing. Returns the number of partitions rewritten.
     """
-    incoming = conform_startups(batch).withColumn(
-        "bucket", F.pmod(F.xxhash64("company_id"), F.lit(MERGE_BUCKETS)).cast("int"))
+    incoming = conform_startups(batch).withColumns({
+        "buckets": F.lit(buckets), "bucket": F.pmod(F.xxhash64("company_id"), F.lit(buckets)).cast("int")})
     touched = [b for b, in incoming.select("bucket").distinct().collect()]
     if not touched:
         return 0
@@ -93,17 +94,20 @@ def merge_latest(spark: SparkSession, batch: DataFrame, table_dir: str) -> int:
         if exc.getCondition() != "PATH_NOT_FOUND":
             raise
         table = incoming.limit(0)  # the first batch
+    kept = table.select("buckets").first()
+    if kept and kept[0] != buckets:
+        raise ValueError(f"{table_dir} has {kept[0]} buckets, not {buckets}")
     stored = table.where(F.col("bucket").isin(touched)).withColumn("stored", F.lit(True))
     merged = latest_per_key(incoming.withColumn("stored", F.lit(False)).unionByName(stored),
                             ["company_id"], ["updated_at", "stored"]).drop("stored")
     # The rows come in part from the files that are about to be replaced, so they are kept apart from them first.
-    write_table(merged.checkpoint(), table_dir, partition_by=("bucket",), mode="overwrite")
+    write_table(merged.checkpoint(), table_dir, partition_by=("buckets", "bucket"), mode="overwrite")
     return len(touched)
 
 
 def read_merged(spark: SparkSession, table_dir: str) -> DataFrame:
     """The rows of a table maintained by :func:`merge_latest`."""
-    return spark.read.parquet(table_dir).drop("bucket")
+    return spark.read.parquet(table_dir).drop("buckets", "bucket")
 
 
 def startups_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -83,7 +83,7 @@ def test_equal_update_time_leaves_the_stored_company(spark):
         startups.merge_latest(spark, batch(status, when), table)
         assert startups.read_merged(spark, table).first().status == "acquired"
     with pytest.raises(ValueError, match="buckets"):
-        startups.merge_latest(spark, batch("ipo", at), table, "other", buckets=8)
+        startups.merge_latest(spark, batch("ipo", at), table, buckets=8)
 
 
 def test_percentiles_of_a_large_group_with_ties_are_exact(spark):

@@ -150,12 +150,11 @@ def test_merge_rewrites_only_touched_buckets(spark, tmp_path):
     from loupe.plans.startups import merge_latest, read_merged
     raw = _raw_startups(spark)
     table = str(tmp_path / "merged")
-    assert merge_latest(spark, raw.where("company_id <> 5"), table, "first", buckets=8) >= 1
+    assert merge_latest(spark, raw.where("company_id <> 5"), table, buckets=8) >= 1
     # Company 5 alone: one bucket rewritten; its older version then changes nothing.
     assert merge_latest(spark, raw.where("company_id = 5 AND year(updated_at) = 2020"),
-                        table, "second", buckets=8) == 1
-    merge_latest(spark, raw.where("company_id = 5 AND year(updated_at) = 2019"), table, "old",
-                 buckets=8)
+                        table, buckets=8) == 1
+    merge_latest(spark, raw.where("company_id = 5 AND year(updated_at) = 2019"), table, buckets=8)
     got = {r["company_id"]: r["updated_at"] for r in read_merged(spark, table).collect()}
     want = {r["company_id"]: r["updated_at"] for r in conform_startups(raw).collect()}
     assert got == want and got[5] == T(2020, 1, 1)
