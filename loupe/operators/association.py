@@ -87,22 +87,25 @@ def spearman_pairs(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame
                       F.when(F.col("n") >= 2, _clip(F.col("value"))).alias("value"))
 
 
-def contingency(df: DataFrame, row: str, col: str) -> DataFrame:
+def contingency(df: DataFrame, row: str, col: str, block_levels: int = 1000) -> DataFrame:
     """Observed and expected counts and chi-square contributions of a two-way table.
 
     Cells with no rows are included for every pair of present levels. Also
     returns chi2, dof = (r-1)(c-1) and the upper-tail p_value on every row.
+    The cells are laid out in blocks of about ``block_levels`` levels of ``col``.
     """
     pair = df.where(F.col(row).isNotNull() & F.col(col).isNotNull())
     obs = pair.groupBy(row, col).agg(F.count(F.lit(1)).alias("observed"))
     rows = obs.groupBy(row).agg(F.sum("observed").alias("__rt"))
     cols = obs.groupBy(col).agg(F.sum("observed").alias("__ct"))
-    levels = cols.agg(F.collect_list(F.struct(col, "__ct")).alias("__cols"),
-                      F.count(F.lit(1)).alias("__c"), F.sum("__ct").alias("__n"))
-    grid = (attach_global(rows, levels)
-            .withColumn("__cl", F.explode("__cols"))
-            .select(row, "__rt", "__c", "__n", F.col(f"__cl.{col}").alias(col),
-                    F.col("__cl.__ct").alias("__ct")))
+    # Every row level meets every column level block by block, so no row or task holds them all.
+    size = cols.agg(F.count(F.lit(1)).alias("__c"), F.sum("__ct").alias("__n"),
+                    F.ceil(F.count(F.lit(1)) / block_levels).cast("int").alias("__blocks"))
+    cols = attach_global(cols, size.select("__blocks")).select(
+        col, "__ct", F.pmod(F.xxhash64(col), "__blocks").cast("int").alias("__block"))
+    grid = (attach_global(rows, size)
+            .withColumn("__block", F.explode(F.sequence(F.lit(0), F.col("__blocks") - 1)))
+            .join(cols, "__block").drop("__block", "__blocks"))
     cells = grid.join(obs, [row, col], "left").withColumn(
         "observed", F.coalesce("observed", F.lit(0)).cast("long"))
     expected = F.col("__rt") * F.col("__ct") / F.col("__n").cast("double")

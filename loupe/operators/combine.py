@@ -67,3 +67,24 @@ def venn_regions(sets: Mapping[str, DataFrame], key: str) -> DataFrame:
     counts = masks.groupBy("__mask").agg(F.count(F.lit(1)).alias("n"))
     return counts.select(*[((F.col("__mask").bitwiseAND(F.lit(1 << i))) > 0).alias(f"in_{n}")
                            for i, n in enumerate(names)], "n")
+
+
+def shared_members(rows: DataFrame, member: str, group: str, piece: int = 256) -> DataFrame:
+    """Every two groups with members in common: how many, and their share of all members of the two.
+
+    A member's groups are paired in pieces of ``piece`` groups, which are dealt over the tasks, so a
+    member of very many groups doesn't hold up one task. Pairs are counted inside each task before the
+    shuffle. Each pair is listed from both sides as ``group``, other, common and similarity.
+    """
+    members = rows.select(member, group).distinct()
+    sizes = members.groupBy(group).agg(F.count(F.lit(1)).alias("size"))
+    sets = members.groupBy(member).agg(F.sort_array(F.collect_list(group)).alias("all")).where(F.size("all") > 1)
+    pieces = (sets.select("all", F.explode(F.sequence(F.lit(0), F.size("all") - 1, F.lit(piece))).alias("from"))
+              .repartition(F.xxhash64("all", "from")))
+    first = pieces.select("all", "from", F.posexplode(F.slice("all", F.col("from") + 1, piece)).alias("at", "a"))
+    pairs = first.select("a", F.explode(F.slice("all", F.col("from") + F.col("at") + 2, F.size("all"))).alias("b"))
+    counts = pairs.groupBy("a", "b").agg(F.count(F.lit(1)).alias("common"))
+    sized = (counts.join(sizes.toDF("a", "__a"), "a").join(sizes.toDF("b", "__b"), "b")
+             .withColumn("similarity", F.col("common") / (F.col("__a") + F.col("__b") - F.col("common"))))
+    sides = F.array(*[F.struct(F.col(x).alias(group), F.col(y).alias("other")) for x, y in (("a", "b"), ("b", "a"))])
+    return sized.select(F.explode(sides).alias("s"), "common", "similarity").select("s.*", "common", "similarity")

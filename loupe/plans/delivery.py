@@ -20,7 +20,7 @@ from loupe.functions.stats import (holm_adjust, normal_p_two_sided, normal_quant
 from loupe.functions.text import canonical_text, canonical_token
 from loupe.operators import experiments as X
 from loupe.operators import metrics as M
-from loupe.operators.combine import merge_tables
+from loupe.operators.combine import merge_tables, shared_members
 from loupe.operators.keys import attach_global, null_safe_join
 from loupe.operators.prepare import latest_per_key
 from loupe.operators.quantiles import exact_percentiles_wide
@@ -183,6 +183,28 @@ def retention_rolling(spark: SparkSession, data_dir: str) -> DataFrame:
                       (F.col("retained_rolling") / F.col("cohort_size")).alias("rolling_retention"))
 
 
+def user_growth_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each week's active users as new, retained and returned ones, and those lost since the week before."""
+    weeks = (app_log(spark, data_dir).where(F.col("user_id").isNotNull())
+             .select("user_id", F.trunc("day", "week").alias("week")).distinct())
+    of_user = Window.partitionBy("user_id").orderBy("week")
+    gap = lambda a, b: F.datediff(b, a) > 7
+    near = weeks.select("week", F.lag("week").over(of_user).alias("before"), F.lead("week").over(of_user).alias("after"))
+    # A user who skips the next week, or never comes back, is counted there as lost.
+    kind = (F.when(F.col("before").isNull(), "new").when(gap("before", "week"), "returned").otherwise("retained"))
+    seen = F.struct("week", kind.alias("kind"))
+    lost = F.when(F.col("after").isNull() | gap("week", "after"), F.struct(F.date_add("week", 7).alias("week"), F.lit("lost").alias("kind")))
+    counts = near.select(F.explode(F.array_compact(F.array(seen, lost))).alias("e")).groupBy("e.week").agg(
+        *[F.count_if(F.col("e.kind") == k).alias(k) for k in ("new", "retained", "returned", "lost")])
+    bounds = weeks.agg(F.min("week").alias("lo"), F.max("week").alias("hi"))
+    n = lambda c: F.coalesce(c, F.lit(0)).cast("long")
+    filled = calendar(spark, bounds, "lo", "hi", "week", "week").join(counts, "week", "left").select(
+        "week", n("new").alias("new_users"), *[n(c).alias(c) for c in ("retained", "returned", "lost")])
+    came = F.col("new_users") + F.col("returned")
+    return filled.select("week", (came + F.col("retained")).alias("active"), "new_users", "retained", "returned", "lost",
+                         F.try_divide(came.cast("double"), F.col("lost").cast("double")).alias("quick_ratio"))
+
+
 def revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gap-filled daily revenue with change, running total and 7-day moving mean."""
     ev = app_log(spark, data_dir)
@@ -680,3 +702,15 @@ def test_duration(spark: SparkSession, data_dir: str) -> DataFrame:
         F.ceil(F.col("n_total") / F.col("__m")).cast("long").alias("days_naive"),
         F.when(F.col("n_total").isNotNull(),
                F.datediff("__reach", "__first") + 1).cast("long").alias("days_unique"))
+
+
+def similar_restaurants(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` restaurants that share most customers with each restaurant.
+
+    Similarity is the share of the two restaurants' customers that ordered at both.
+    """
+    visits = (app_log(spark, data_dir).where(F.col("is_order") & F.col("user_id").isNotNull() & F.col("rest_id").isNotNull())
+              .select("user_id", "rest_id"))
+    shared = shared_members(visits, "user_id", "rest_id")
+    top = top_k(shared, [F.col("similarity").desc(), F.col("other").asc()], k, by=("rest_id",), ties="row_number")
+    return top.select("rest_id", F.col("rank").cast("int").alias("rank"), F.col("other").alias("similar_rest_id"), "common", "similarity")

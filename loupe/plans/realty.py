@@ -7,6 +7,8 @@ it are broadcast by the planner, which checks its size from the file.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -15,12 +17,12 @@ from loupe.operators.explore import describe_approx
 from loupe.operators.keys import attach_global, null_safe_join
 from loupe.operators.prepare import categorize, count_present, drop_missing, filter_within, latest_per_key
 from loupe.operators.quantiles import exact_percentiles_multi, exact_percentiles_wide
+from loupe.operators.regression import fit_effects
 from loupe.operators.reporting import adhoc_sql, calendar, metric_trend, top_k
 from loupe.sources.published import publish
 from loupe.sources.tables import read_table
 
 
-
 def price_m2() -> F.Column:
     """Price per square metre of an advert."""
     return F.try_divide(F.col("last_price"), F.col("total_area"))
@@ -261,6 +263,41 @@ def settlement_activity_top(spark: SparkSession, data_dir: str) -> DataFrame:
                       "avg_price_m2", "avg_area", "avg_days", F.col("rank").cast("int").alias("rank"))
 
 
+def time_on_market_curve(spark: SparkSession, data_dir: str, snapshot: date = date(2019, 5, 1)) -> DataFrame:
+    """Share of adverts still on the market after each number of days, per region (Kaplan-Meier).
+
+    Adverts still listed on the day of the export, ``snapshot``, count as on the market until
+    then. Without them, the share would fall too fast.
+    """
+    listed = F.datediff(F.lit(snapshot), F.to_date("first_day_exposition")).cast("double")
+    ads = adverts_in_settlements(spark, data_dir).select(
+        "region", F.coalesce("days_exposition", listed).alias("days"), F.col("days_exposition").isNotNull().alias("gone"))
+    # One row per region and number of days, so the windows are short whatever a region's share of adverts is.
+    per_day = (ads.where(~F.isnan("days") & (F.col("days") >= 0)).groupBy("region", "days")
+               .agg(F.count(F.lit(1)).alias("n"), F.count_if("gone").alias("removed")))
+    onwards = Window.partitionBy("region").orderBy(F.col("days").desc())
+    so_far = Window.partitionBy("region").orderBy("days")
+    risk = per_day.withColumn("at_risk", F.sum("n").over(onwards)).where("removed > 0")
+    stay = F.exp(F.sum(F.log1p(-F.col("removed") / F.col("at_risk"))).over(so_far))
+    return risk.select("region", "days", "at_risk", "removed",
+                       F.when(F.col("removed") == F.col("at_risk"), 0.0).otherwise(stay).alias("share_on_market"))
+
+
+def listing_fair_price(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each valid advert should cost by its size, rooms, floor, settlement and month, and its price against that.
+
+    A least-squares model of the logarithm of the price, over all valid adverts.
+    """
+    finite = lambda c: F.col(c).isNotNull() & ~F.isnan(c) & (F.abs(c) < float("inf"))
+    place = F.when(F.col("floor") == 1, "first").when(F.col("floor") == F.col("floors_total"), "last").otherwise("middle")
+    ads = listings_ingest(spark, data_dir).where(finite("last_price") & finite("total_area")).select(
+        "listing_id", "last_price", "settlement_id", "rooms", "pub_month", place.alias("floor_place"),
+        F.log("last_price").alias("log_price"), F.log("total_area").alias("log_area"))
+    fitted = fit_effects(ads, "log_price", ["log_area"], ["rooms", "pub_month", "floor_place"], absorb="settlement_id")
+    return fitted.select("listing_id", "last_price", F.exp("fitted").alias("expected_price"),
+                         F.exp(F.col("log_price") - F.col("fitted")).alias("ratio"))
+
+
 MART_KEYS = ("region", "settlement_type", "pub_year")
 
 

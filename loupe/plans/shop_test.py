@@ -18,8 +18,10 @@ from loupe.operators import combine
 from loupe.operators import experiments as X
 from loupe.operators.keys import attach_global
 from loupe.operators.quantiles import exact_percentiles_wide
+from loupe.operators.resampling import resampled_sums
 from loupe.session import scratch_path
 from loupe.sources.io import write_table
+from loupe.sources.published import publish
 from loupe.sources.tables import read_table
 
 TEST = "recommender_system_test"
@@ -164,6 +166,30 @@ def ab_readout(spark: SparkSession, data_dir: str) -> DataFrame:
                       (F.col("p_holm") < 0.05).alias("significant"), "split_ok", "overlap_free")
 
 
+def revenue_bootstrap_ci(spark: SparkSession, data_dir: str, resamples: int = 10_000) -> DataFrame:
+    """The test's effect on revenue per user and on order value, with 95% bootstrap intervals.
+
+    Each group is drawn anew ``resamples`` times, so no shape of the revenue distribution is assumed.
+    """
+    sums = ["units", "revenue", "n_purchases"]
+    t = publish(_unit_table(spark, data_dir).where(F.col("grp").isin(CONTROL, TREATMENT))
+                .select("user_id", "grp", F.lit(1.0).alias("units"), "revenue", F.col("n_purchases").cast("double").alias("n_purchases")),
+                None, "units")
+    observed = t.groupBy("grp").agg(F.lit(-1).alias("resample"), *[F.sum(c).alias(c) for c in sums])
+    both = observed.unionByName(resampled_sums(t, "user_id", "grp", sums, resamples)).groupBy("resample").agg(*[
+        F.max(F.when(F.col("grp") == g, F.col(c))).alias(f"{c}_{s}") for c in sums for g, s in ((CONTROL, "a"), (TREATMENT, "b"))])
+    real, units = F.col("resample") < 0, lambda s: F.coalesce(F.max(f"units_{s}"), F.lit(0)).cast("long").alias(f"n_{s}")
+    metrics = {}
+    for name, per in (("revenue_per_user", "units"), ("order_value", "n_purchases")):
+        effect = F.try_divide("revenue_b", f"{per}_b") - F.try_divide("revenue_a", f"{per}_a")
+        drawn = F.percentile(F.when(~real, effect), F.array(F.lit(0.025), F.lit(0.975)))
+        metrics[name] = F.struct(F.lit(name).alias("metric"), F.max(F.when(real, effect)).alias("effect"), drawn.alias("ci"))
+    out = both.agg(units("a"), units("b"), F.array(*metrics.values()).alias("m")).select("n_a", "n_b", F.explode("m").alias("m"))
+    low, high = F.col("m.ci")[0], F.col("m.ci")[1]
+    return out.select("m.metric", "n_a", "n_b", "m.effect", low.alias("ci_low"), high.alias("ci_high"),
+                      ((low > 0) | (high < 0)).alias("significant"))
+
+
 def events_per_user_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distribution of attributed events per unit in each group."""
     t = _unit_table(spark, data_dir)

@@ -17,6 +17,7 @@ from loupe.operators.association import ordered_pairs, pearson_pairs, phik_matri
 from loupe.operators.combine import union_tables, venn_regions
 from loupe.operators.explore import (approx_quantile_table, box_stats, describe_distribution,
                                      histogram, value_counts)
+from loupe.operators.hierarchy import top_of_chains
 from loupe.operators.keys import attach_global, null_safe_join
 from loupe.operators.prepare import (duplicate_report, fill_with_mean, fill_with_median,
                                      fill_with_mode, latest_per_key,
@@ -304,3 +305,16 @@ def company_timeline_union(spark: SparkSession, data_dir: str) -> DataFrame:
              for kind, col in (("acquired", "acquired_company_id"),
                                ("acquirer", "acquiring_company_id"))]
     return union_tables([rounds, *sides])
+
+
+def company_top_owners(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every acquired company with its owner and the company that owns it in the end.
+
+    The latest acquisition of a company names its owner. ``n_steps`` counts the owners up to
+    the top. Companies that own each other in a ring have its smallest id as top owner and no count.
+    """
+    bought = read_table(spark, data_dir, "acquisitions").where("acquired_company_id <> acquiring_company_id")
+    owners = latest_per_key(bought.select("acquired_company_id", "acquired_at", "acquisition_id", "acquiring_company_id"),
+                            ["acquired_company_id"], ["acquired_at", "acquisition_id"])
+    return top_of_chains(owners, "acquired_company_id", "acquiring_company_id").toDF(
+        "company_id", "owner_id", "top_owner_id", "n_steps")
