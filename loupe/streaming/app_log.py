@@ -4,30 +4,31 @@ Files of the log land in a folder over time (one folder per arrival date,
 ``arrival=YYYY-MM-DD``). Three jobs keep tables current from them:
 
 * :func:`stream_clean_log` - Structured Streaming ingest into the clean,
-  day-partitioned log. Redelivered copies are dropped with
-  ``dropDuplicatesWithinWatermark`` on the arrival time, so the state holds
-  only the ids seen within the lateness allowance, not every id ever seen.
+  day-partitioned log. A copy has the day of its original, so each batch is
+  checked against the stored ids of the days it holds. Rows may be late by any
+  time, and no state of ids has to be kept.
 * :func:`stream_daily_kpis` - the daily dashboard table maintained from the
   same stream: each micro-batch stores partial figures per order and
   recomputes only the days it touched.
 * :func:`incremental_daily_kpis` - the same table driven by discrete arrival
   batches (one arrival date per run) with a record of batches done.
 
-All three survive a stop: streaming progress and dedup state live in the
+All three survive a stop: streaming progress lives in the
 checkpoint folder, and every write replaces whole partitions keyed by the
 batch that produced them, so replaying a batch rewrites the same files.
 """
 
 from __future__ import annotations
 
-import logging
 from datetime import date
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from loupe.operators import metrics as M
+from loupe.operators.prepare import latest_per_key
 from loupe.plans.delivery import EVENT_NAMES, normalised_log, prepare_log
 from loupe.sources.io import write_table
 from loupe.sources.tables import SCHEMAS
@@ -35,8 +36,6 @@ from loupe.sources.tables import SCHEMAS
 STREAM_COLUMNS = ["event_id", "user_id", "event_ts", "received_ts", "event_name", "city",
                   "order_id", "revenue", "commission", "day", "late"]
 KPI_COLUMNS = ["day", "dau", "buyers", "orders", "revenue", "commission", "conversion_rate", "aov"]
-# Copies arrive at most four days after the original; one more day of margin.
-DEDUP_WINDOW = "5 days"
 
 
 def _arrivals(spark: SparkSession, landing_dir: str, files_per_batch: int) -> DataFrame:
@@ -46,22 +45,17 @@ def _arrivals(spark: SparkSession, landing_dir: str, files_per_batch: int) -> Da
             .parquet(landing_dir))
 
 
-def _deduplicated(stream: DataFrame) -> DataFrame:
-    # Watermarks need a zoned timestamp; the log stores local time without zone.
-    return (stream.withColumn("__arrived", F.col("received_ts").cast("timestamp"))
-                  .withWatermark("__arrived", DEDUP_WINDOW)
-                  .dropDuplicatesWithinWatermark(["event_id"])
-                  .drop("__arrived"))
-
-
-def _warn_of_late_rows(query) -> int:
-    """Log and return how many rows came too late to be checked for copies and were left out."""
-    late = sum(int(op["numRowsDroppedByWatermark"]) for progress in query.recentProgress
-               for op in progress["stateOperators"])
-    if late:
-        logging.getLogger(__name__).warning(
-            "%d rows arrived over %s behind the newest and were left out", late, DEDUP_WINDOW)
-    return late
+def _stored_ids(spark: SparkSession, table_dir: str, days: list[date], batch_id: int) -> DataFrame:
+    """Ids that earlier batches stored for these days; a batch that is repeated doesn't meet itself."""
+    schema = "event_id LONG, day DATE, batch LONG"
+    try:
+        table = spark.read.schema(schema).parquet(table_dir)
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+        table = spark.createDataFrame([], schema)  # nothing stored yet
+    same_day = F.col("day").isNull() | F.col("day").isin(days)
+    return table.where(same_day & (F.col("batch") < batch_id)).select("event_id")
 
 
 def stream_clean_log(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str,
@@ -69,7 +63,8 @@ def stream_clean_log(spark: SparkSession, landing_dir: str, out_dir: str, checkp
     """Ingest landed log files in arrival order into a day-partitioned clean table.
 
     Rows with an unknown event name go to a table beside it, whose path ends
-    in ``_quarantine``. Runs until the files present now are processed
+    in ``_quarantine``. Of an event's copies, the first to arrive stays.
+    Runs until the files present now are processed
     (``availableNow``), then returns the clean table. Restarting with the same
     ``checkpoint_dir`` resumes after the last committed batch; each batch
     writes partitions of its own, so one that is repeated replaces itself.
@@ -78,23 +73,25 @@ def stream_clean_log(spark: SparkSession, landing_dir: str, out_dir: str, checkp
     quarantine_dir = out_dir.rstrip("/") + "_quarantine"
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.withColumn("batch", F.lit(batch_id)).persist()
+        first = latest_per_key(batch, ["event_id"], ["received_ts"], latest=False).persist()
+        days = _touched_days(first)
+        stored = _stored_ids(spark, out_dir, days, batch_id).union(_stored_ids(spark, quarantine_dir, days, batch_id))
+        rows = first.join(stored, "event_id", "left_anti").withColumn("batch", F.lit(batch_id)).persist()
         write_table(rows.where(known), out_dir, partition_by=("day", "batch"), mode="overwrite")
         write_table(rows.where(~known), quarantine_dir, partition_by=("day", "batch"), mode="overwrite")
         rows.unpersist()
+        first.unpersist()
 
-    clean = normalised_log(_deduplicated(_arrivals(spark, landing_dir, files_per_batch)))
+    clean = normalised_log(_arrivals(spark, landing_dir, files_per_batch))
     query = (clean.select(*STREAM_COLUMNS).writeStream.foreachBatch(write_batch)
              .option("checkpointLocation", checkpoint_dir)
              .trigger(availableNow=True).start())
     query.awaitTermination()
-    _warn_of_late_rows(query)
     return spark.read.parquet(out_dir).select(*STREAM_COLUMNS)
 
 
 def _touched_days(df: DataFrame) -> list[date]:
-    # A batch reaches back at most the lateness allowance, so this is a handful
-    # of dates, never the data itself.
+    # A batch holds the events of a few days, so this is a handful of dates, never the data itself.
     return [r[0] for r in df.select("day").distinct().collect() if r[0] is not None]
 
 
@@ -102,18 +99,16 @@ def stream_daily_kpis(spark: SparkSession, landing_dir: str, state_dir: str,
                       files_per_batch: int = 1) -> DataFrame:
     """Keep the daily KPI table current from the log stream; returns the table.
 
-    Each micro-batch of deduplicated events updates the days it touched, see
-    :func:`_update_days`.
+    Each micro-batch updates the days it touched, see :func:`_update_days`. Copies
+    change no figure, as users and orders count once however often they arrive.
     """
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         _update_days(spark, batch, state_dir, str(batch_id))
 
-    query = (_deduplicated(_arrivals(spark, landing_dir, files_per_batch))
-             .writeStream.foreachBatch(apply_batch)
+    query = (_arrivals(spark, landing_dir, files_per_batch).writeStream.foreachBatch(apply_batch)
              .option("checkpointLocation", f"{state_dir}/checkpoint")
              .trigger(availableNow=True).start())
     query.awaitTermination()
-    _warn_of_late_rows(query)
     return read_kpi_table(spark, state_dir)
 
 
