@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter, defaultdict
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator, Mapping
 from itertools import compress
 from typing import NamedTuple
 
@@ -83,7 +83,7 @@ class Graph(NamedTuple):
 
 def build_graph(text: str, spans: Iterable[Span]) -> Graph:
     words, shapes, next_to, alike = [], [], [], []
-    last, seen = (-2, 0), {}
+    last, seen, forms = (-2, 0), {}, []
     for n, m in enumerate(_WORD.finditer(text)):
         word = m[0]
         if not _MARKED.search(word):
@@ -91,7 +91,7 @@ def build_graph(text: str, spans: Iterable[Span]) -> Graph:
         bare = word.strip(".,;:!?\"'()[]")
         start = m.start() + word.find(bare)
         words.append((start, start + len(bare)))
-        shapes.append(re.sub(r"[^\W\d_]+", "a", re.sub(r"\d+", lambda d: f"9{min(len(d[0]), 20)}", bare[:64])))
+        shapes.append(re.sub(r"[^\W\d_]+", "a", re.sub(r"\d+", lambda d: f"9{min(len(d[0]), 20)}", bare)))
         i = len(words) - 1
         if last == (n - 1, i - 1):
             next_to.append((i - 1, i))
@@ -102,6 +102,7 @@ def build_graph(text: str, spans: Iterable[Span]) -> Graph:
                 if form in seen and (seen[form], i) not in alike[-2:]:
                     alike.append((seen[form], i))
                 seen[form] = i
+                forms.append((form, i))
     labels = np.full(len(words), -1)
     order = np.array([w[0] for w in words])
     for span in spans:
@@ -109,9 +110,26 @@ def build_graph(text: str, spans: Iterable[Span]) -> Graph:
         if inside.start and words[inside.start - 1][1] > span.start:
             inside = slice(inside.start - 1, inside.stop)
         labels[inside] = span.kind
+    # Words without a label are also linked to the first labelled one like them, however far away it is.
+    known = {form: i for form, i in reversed(forms) if labels[i] >= 0}
+    far = {(min(known[form], i), max(known[form], i)) for form, i in forms if form in known and labels[i] < 0}
+    alike += sorted(far.difference(alike))
     return Graph(words, shapes, labels, next_to, alike)
 
 
+def label_counts(texts: Iterable[str]) -> Counter[tuple[str, str, int]]:
+    """How often each word shape, and each label of a linked word, goes with each label."""
+    counts = Counter()
+    for text in texts:
+        graph = build_graph(text, pattern_spans(text))
+        labels = np.where(graph.labels < 0, _OTHER, graph.labels).tolist()
+        clear = (graph.labels >= 0) | (build_graph(text, run_together(text)).labels < 0)
+        counts.update(("shape", shape, label) for shape, label in compress(zip(graph.shapes, labels), clear))
+        for factor, links in (("next", graph.next_to), ("alike", graph.alike)):
+            counts.update((factor, str(labels[a]), labels[b]) for a, b in links if clear[a] and clear[b])
+    return counts
+
+
 class SkipChainField:
     """Potentials from label counts, each factor on its own (piecewise training).
 
@@ -119,29 +137,29 @@ class SkipChainField:
     that run together: what those are is for the field to tell, so they teach nothing.
     """
 
-    def __init__(self, texts: Iterable[str]):
+    def __init__(self, counts: Mapping[tuple[str, str, int], int]):
+        """``counts`` are those of :func:`label_counts`, summed over the texts to learn from."""
         n = _OTHER + 1
         shapes: dict[str, Counter] = defaultdict(Counter)
         following, alike, single = np.ones((n, n)), np.eye(n) * 20 + 0.5, np.ones(n)
-        for text in texts:
-            graph = build_graph(text, pattern_spans(text))
-            labels = np.where(graph.labels < 0, _OTHER, graph.labels)
-            clear = (graph.labels >= 0) | (build_graph(text, run_together(text)).labels < 0)
-            for shape, label in compress(zip(graph.shapes, labels), clear):
-                shapes[shape][int(label)] += 1
-                single[label] += 1
-            for links, table in ((graph.next_to, following), (graph.alike, alike)):
-                for a, b in links:
-                    if clear[a] and clear[b]:
-                        table[labels[a], labels[b]] += 1
+        for (factor, value, label), count in counts.items():
+            if factor == "shape":
+                shapes[value][label] += count
+                single[label] += count
+            else:
+                (following if factor == "next" else alike)[int(value), label] += count
         prior = single / single.sum()
         lift = lambda t: np.log(t / t.sum() / np.outer(t.sum(1), t.sum(0)) * t.sum() ** 2)
         self.following, self.alike = lift(following), lift(alike)
         self.unknown = np.log(prior)
         self.shapes = {s: np.log((np.array([c[k] for k in range(n)]) + prior) / (c.total() + 1)) for s, c in shapes.items()}
 
-    def marginals(self, graph: Graph, rounds: int = 12) -> np.ndarray:
-        """Probability of each label for each word by loopy belief propagation."""
+    def marginals(self, graph: Graph, settled: float = 0.001) -> np.ndarray:
+        """Probability of each label for each word by loopy belief propagation.
+
+        Messages are sent until none changes by more than ``settled``. From the thirtieth
+        time on they change by less and less, so that those which swing to and fro settle too.
+        """
         own = np.array([self.shapes.get(s, self.unknown) for s in graph.shapes])
         fixed = np.flatnonzero(graph.labels >= 0)
         own[fixed] = -30.0
@@ -153,12 +171,16 @@ class SkipChainField:
             factor = np.concatenate([forth, forth.transpose(0, 2, 1)])
             back = np.roll(np.arange(len(source)), len(links))
             messages = np.zeros((len(source), _OTHER + 1))
-            for _ in range(rounds):
+            change, sent_before, moved = 0.5, 0, np.inf
+            while np.abs(moved).max() > settled:
                 belief = own.copy()
                 np.add.at(belief, target, messages)
                 sent = factor + (belief[source] - messages[back])[:, :, None]
                 new = np.logaddexp.reduce(sent, axis=1)
-                messages = 0.5 * messages + 0.5 * (new - new.max(axis=1, keepdims=True))
+                moved = change * (new - new.max(axis=1, keepdims=True) - messages)
+                messages += moved
+                sent_before += 1
+                change *= 0.8 if sent_before > 30 else 1
             np.add.at(own, target, messages)
         weight = np.exp(own - own.max(axis=1, keepdims=True))
         return weight / weight.sum(axis=1, keepdims=True)
@@ -182,9 +204,21 @@ class SkipChainField:
 
 
 def fit_field(docs: DataFrame, text_col: str = "text", sample: int = 1000) -> SkipChainField:
-    """Learn the potentials from at most ``sample`` documents with a digit or an at sign."""
-    texts = docs.select(F.col(f"`{text_col}`").alias("t")).where(F.col("t").rlike("[0-9@]")).take(sample)
-    return SkipChainField(t for t, in texts)
+    """Learn the potentials from ``sample`` different texts with a digit or an at sign.
+
+    Those with the smallest hashes are taken, so the order of rows doesn't matter. Tasks count
+    in them, and only the counts reach the driver.
+    """
+    texts = docs.select(F.col(f"`{text_col}`").alias("t")).where(F.col("t").rlike("[0-9@]")).withColumn("h", F.xxhash64("t"))
+    last = texts.select("h").distinct().orderBy("h").limit(sample).agg(F.max("h")).first()[0]
+
+    def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            yield pd.DataFrame([(*key, n) for key, n in label_counts(frame["t"]).items()], columns=["factor", "value", "label", "n"])
+
+    found = (texts.where(F.col("h") <= F.lit(last)).dropDuplicates(["h"]).mapInPandas(count, "factor string, value string, label int, n long")
+             .groupBy("factor", "value", "label").agg(F.sum("n")).collect())
+    return SkipChainField({(factor, value, label): n for factor, value, label, n in found})
 
 
 def personal_data(text: Column, field: SkipChainField) -> Column:

@@ -1,8 +1,8 @@
 """Balanced shards of indivisible groups by Karmarkar-Karp differencing.
 
 Groups of equal texts stay together. Each task differences its own block of
-groups into one partial partition of the shards; the blocks' partial
-partitions, a bounded number of small vectors, are then differenced alike.
+groups into one partial partition of the shards. The partial partitions are
+differenced alike, level by level, so no task or driver step grows with the corpus.
 """
 
 from __future__ import annotations
@@ -45,13 +45,14 @@ def difference(parts: np.ndarray) -> np.ndarray:
 
 
 def shard_by_bytes(docs: DataFrame, shards: int = 40, id_col: str = "doc_id", text_col: str = "text",
-                   overhead: int = 16, groups_per_block: int = 20_000, max_blocks: int = 2_000) -> DataFrame:
+                   overhead: int = 16, groups_per_block: int = 20_000, blocks_at_once: int = 2_000) -> DataFrame:
     """Deal documents into ``shards`` of nearly equal bytes, equal texts together.
 
     A document's size is its UTF-8 length plus ``overhead``; a NULL text has
     no bytes and goes with the empty text. Only a group larger than a whole
     shard's fair share is cut, by the hash of the id, into parts below that
-    share. NULL and repeated ids are dealt like any others.
+    share. NULL and repeated ids are dealt like any others. A group that outweighs
+    a shard's part of its block (``groups_per_block`` groups) leaves its shard that much heavier.
 
     Returns id, size, text_crc32, shard and slot (the row's place in its shard).
     """
@@ -67,7 +68,7 @@ def shard_by_bytes(docs: DataFrame, shards: int = 40, id_col: str = "doc_id", te
     rows = (rows.join(F.broadcast(large), "_group", "left")
             .withColumn("_part", F.coalesce(F.pmod(F.xxhash64("_id"), "_cuts"), F.lit(0))).drop("_cuts"))
     units = rows.groupBy("_group", "_part").agg(F.sum("size").alias("_bytes"))
-    blocks = min(max_blocks, 1 + units.count() // groups_per_block)
+    blocks = 1 + units.count() // groups_per_block
     block = F.pmod(F.xxhash64("_group", "_part"), F.lit(blocks)).cast("int").alias("_block")
 
     def difference_block(frame: pd.DataFrame) -> pd.DataFrame:
@@ -77,6 +78,20 @@ def shard_by_bytes(docs: DataFrame, shards: int = 40, id_col: str = "doc_id", te
 
     placed = stored(units.select("*", block).groupBy("_block").applyInPandas(
         difference_block, "_group string, _part long, _bytes long, _block int, _column int"), "blocks")
+
+    def difference_level(frame: pd.DataFrame) -> pd.DataFrame:
+        names, at = np.unique(frame["_block"], return_inverse=True)
+        parts = np.zeros((len(names), shards), np.int64)
+        parts[at, frame["_column"]] = frame["_bytes"]
+        return frame.assign(_to=difference(parts)[at, frame["_column"]].astype("int32"))
+
+    while blocks > blocks_at_once:
+        level = (placed.groupBy("_block", "_column").agg(F.sum("_bytes").alias("_bytes"))
+                 .withColumn("_above", F.floor(F.col("_block") / blocks_at_once).cast("int")).groupBy("_above")
+                 .applyInPandas(difference_level, "_block int, _column int, _bytes long, _above int, _to int"))
+        placed = stored(placed.join(level.drop("_bytes"), ["_block", "_column"]).select(
+            "_group", "_part", "_bytes", F.col("_above").alias("_block"), F.col("_to").alias("_column")), "blocks")
+        blocks = -(-blocks // blocks_at_once)
     sums = np.zeros((blocks, shards), np.int64)
     for b, column, size in placed.groupBy("_block", "_column").agg(F.sum("_bytes")).toLocalIterator():
         sums[b, column] = size

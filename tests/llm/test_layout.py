@@ -90,3 +90,12 @@ def test_shards_are_level_whole_and_numbered(spark):
     assert all(sorted(s) == list(range(len(s))) for s in slots.values())
     assert all(len(h) == 1 for t, h in homes.items() if not t.startswith("hot"))
     assert shard_by_bytes(spark.createDataFrame([], TEXT)).count() == 0
+
+
+def test_shards_stay_balanced_over_several_levels_of_blocks(spark):
+    rng = random.Random(6)
+    rows = [(i, "x" * rng.randint(0, 400) + str(i)) for i in range(900)] + [(i, "copy " * 9) for i in range(900, 940)]
+    found = shard_by_bytes(spark.createDataFrame(rows, TEXT), 5, groups_per_block=100, blocks_at_once=2).toPandas()
+    assert sorted(found.doc_id) == list(range(940)) and found[found.doc_id >= 900].shard.nunique() == 1
+    load = found.groupby("shard")["size"].sum()
+    assert len(load) == 5 and load.max() - load.min() < 50
