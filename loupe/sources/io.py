@@ -27,7 +27,7 @@ def load_table(spark: SparkSession, path: str, fmt: str = "parquet",
 
 
 def write_table(df: DataFrame, path: str, fmt: str = "parquet",
-                partition_by: Sequence[str] = (), mode: str = "error",
+                partition_by: Sequence[str] = (), mode: str = "error", gather: bool = True,
                 **options: str) -> str:
     """Write ``df`` to ``path``; ``mode="error"`` refuses to touch an existing target.
 
@@ -35,13 +35,14 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet",
     (dynamic partition overwrite), so rerunning a job for some days leaves the
     other days alone. Without ``partition_by`` it is refused, since it would empty
     the whole folder; :func:`loupe.sources.published.publish` replaces tables. Rows are gathered by partition first, in pieces of a size that AQE picks, so
-    the number of files follows the data, not the number of tasks.
+    the number of files follows the data, not the number of tasks. With ``gather=False`` each task
+    writes its own rows, which saves a shuffle when few rows lie in one task already.
     """
     if fmt not in _FORMATS:
         raise ValueError(f"unsupported format {fmt!r}")
     if mode == "overwrite" and not partition_by:
         raise ValueError("only partitions can be overwritten")
-    if partition_by:
+    if partition_by and gather:
         df = df.hint("rebalance", *partition_by)
     writer = df.write.format(fmt).mode(mode).options(**_format_options(fmt, read=False), **options)
     if partition_by:

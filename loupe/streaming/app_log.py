@@ -12,6 +12,7 @@ Files of the log land in a folder over time (one folder per arrival date,
   recomputes only the days it touched.
 * :func:`incremental_daily_kpis` - the same table driven by discrete arrival
   batches (one arrival date per run) with a record of batches done.
+  :func:`catch_up_daily_kpis` applies many of them in a row.
 
 All three survive a stop: streaming progress lives in the
 checkpoint folder, and every write replaces whole partitions keyed by the
@@ -20,8 +21,13 @@ batch that produced them, so replaying a batch rewrites the same files.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import closing
 from datetime import date
+from itertools import compress
 
+from pyspark import inheritable_thread_target
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -99,11 +105,13 @@ def stream_daily_kpis(spark: SparkSession, landing_dir: str, state_dir: str,
                       files_per_batch: int = 1) -> DataFrame:
     """Keep the daily KPI table current from the log stream; returns the table.
 
-    Each micro-batch updates the days it touched, see :func:`_update_days`. Copies
+    Each micro-batch stores its partials and recomputes the days it touched. Copies
     change no figure, as users and orders count once however often they arrive.
     """
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        _update_days(spark, batch, state_dir, str(batch_id))
+        days = _store_partials(batch, state_dir, str(batch_id))
+        if days:
+            _replace_days(_day_kpis(spark, state_dir, days), state_dir)
 
     query = (_arrivals(spark, landing_dir, files_per_batch).writeStream.foreachBatch(apply_batch)
              .option("checkpointLocation", f"{state_dir}/checkpoint")
@@ -125,23 +133,29 @@ def _order_partials(events: DataFrame) -> DataFrame:
             .agg(F.max("revenue").alias("revenue"), F.max("commission").alias("commission")))
 
 
-def _update_days(spark: SparkSession, events: DataFrame, state_dir: str, batch: str) -> None:
-    """Store a batch's order partials and recompute the days it touched.
+def _store_partials(events: DataFrame, state_dir: str, batch: str) -> list[date]:
+    """Store a batch's order partials under (day, batch); returns the days it touched."""
+    log = prepare_log(events)
+    write_table(_order_partials(log).withColumn("batch", F.lit(batch)), f"{state_dir}/partials",
+                partition_by=("day", "batch"), mode="overwrite")
+    return _touched_days(log.where(F.col("user_id").isNotNull()))
+
+
+def _day_kpis(spark: SparkSession, state_dir: str, days: Sequence[date], without: Sequence[str] = ()) -> DataFrame:
+    """The KPIs of these days from the partials of all batches but ``without``.
 
-    Partials lie under (day, batch). Only the touched days' folders are listed
-    and read, so a batch costs the same however long the history grows.
+    Only the days' own folders are listed and read, so a batch costs the same however
+    long the history grows.
     """
     partials_dir = f"{state_dir}/partials"
-    partials = _order_partials(prepare_log(events)).persist()
-    days = _touched_days(partials)
-    write_table(partials.withColumn("batch", F.lit(batch)), partials_dir,
-                partition_by=("day", "batch"), mode="overwrite")
-    partials.unpersist()
-    if days:
-        parts = (spark.read.schema(PARTIAL_SCHEMA).option("basePath", partials_dir)
-                 .parquet(*[f"{partials_dir}/day={d.isoformat()}" for d in days]).drop("batch"))
-        write_table(_kpis_from_order_partials(parts), f"{state_dir}/daily_kpis",
-                    partition_by=("day",), mode="overwrite")
+    parts = (spark.read.schema(PARTIAL_SCHEMA).option("basePath", partials_dir)
+             .parquet(*[f"{partials_dir}/day={d.isoformat()}" for d in days]))
+    return _kpis_from_order_partials(parts.where(~F.col("batch").isin(*without)).drop("batch"))
+
+
+def _replace_days(kpis: DataFrame, state_dir: str) -> None:
+    # One row a day: a single task writes them.
+    write_table(kpis.coalesce(1), f"{state_dir}/daily_kpis", partition_by=("day",), mode="overwrite", gather=False)
 
 
 PARTIAL_SCHEMA = T.StructType([
@@ -151,7 +165,8 @@ PARTIAL_SCHEMA = T.StructType([
 
 
 def _kpis_from_order_partials(parts: DataFrame) -> DataFrame:
-    as_events = parts.withColumn("is_order", F.col("order_id").isNotNull())
+    # Dealt by user and day once, the partials need no further shuffle to be combined by order and by user.
+    as_events = parts.repartition("day", "user_id").withColumn("is_order", F.col("order_id").isNotNull())
     return M.kpis_from_facts(M.user_day_facts(as_events), ("day",)).select(*KPI_COLUMNS)
 
 
@@ -167,15 +182,47 @@ def incremental_daily_kpis(spark: SparkSession, landing_dir: str, state_dir: str
     rerun a no-op, and a batch stopped before its record is rewritten
     identically when rerun. Returns whether the batch was applied now.
     """
-    log_dir = f"{state_dir}/_applied"
-    if _already_applied(spark, log_dir, arrival):
-        return False
-    landed = spark.read.schema(SCHEMAS["app_events"]).parquet(
-        f"{landing_dir.rstrip('/')}/arrival={arrival.isoformat()}")
-    _update_days(spark, landed, state_dir, arrival.isoformat())
-    done = spark.range(1).select(F.lit(True).alias("applied"), F.lit(arrival).alias("arrival"))
-    write_table(done, log_dir, partition_by=("arrival",), mode="overwrite")
-    return True
+    return catch_up_daily_kpis(spark, landing_dir, state_dir, [arrival]) == [arrival]
+
+
+def catch_up_daily_kpis(spark: SparkSession, landing_dir: str, state_dir: str, arrivals: Sequence[date],
+                        at_once: int = 6) -> list[date]:
+    """Apply the batches of several arrival dates in turn, each as :func:`incremental_daily_kpis` does.
+
+    First all batches are reduced to their partials. Then the table is updated batch by batch,
+    while the figures of the next ones are being computed; each uses the partials up to its own
+    batch only. ``at_once`` jobs share the cluster, since one batch alone is too small to fill it.
+    Returns the dates applied now.
+    """
+    log_dir, dates = f"{state_dir}/_applied", list(dict.fromkeys(arrivals))
+
+    def is_new(arrival: date) -> bool:
+        return not _already_applied(spark, log_dir, arrival)
+
+    def reduce_batch(arrival: date) -> list[date]:
+        landed = spark.read.schema(SCHEMAS["app_events"]).parquet(
+            f"{landing_dir.rstrip('/')}/arrival={arrival.isoformat()}")
+        return _store_partials(landed, state_dir, arrival.isoformat())
+
+    def compute(place: int) -> DataFrame | None:
+        if not touched[place]:
+            return None
+        kpis = _day_kpis(spark, state_dir, touched[place], [d.isoformat() for d in new[place + 1:]]).persist()
+        kpis.count()
+        return kpis
+
+    in_session = inheritable_thread_target(spark)
+    with ThreadPoolExecutor(at_once) as pool:
+        new = list(compress(dates, pool.map(in_session(is_new), dates)))
+        touched = list(pool.map(in_session(reduce_batch), new))
+        with closing(pool.map(in_session(compute), range(len(new)))) as computed:
+            for arrival, kpis in zip(new, computed):
+                if kpis is not None:
+                    _replace_days(kpis, state_dir)
+                    kpis.unpersist()
+                done = spark.range(0, 1, 1, 1).select(F.lit(True).alias("applied"), F.lit(arrival).alias("arrival"))
+                write_table(done, log_dir, partition_by=("arrival",), mode="overwrite", gather=False)
+    return new
 
 
 def _already_applied(spark: SparkSession, log_dir: str, arrival: date) -> bool:
