@@ -66,12 +66,22 @@ class Tokens(NamedTuple):
         numbers[np.append(starts[1:], len(words)) - 1] = lexicon.end
         return cls(words, numbers, starts)
 
-    def features(self, end: int) -> np.ndarray:
-        """Three hashes for each token: the word before it, the last two, and, skipping one, the word two back."""
+    def before(self, end: int) -> list[np.ndarray]:
+        """For each token the numbers of the last word and of the one before it, counted from 1."""
         place = np.arange(len(self.numbers)) - np.repeat(self.starts, np.diff(self.starts, append=len(self.numbers)))
-        one, two = (np.where(place >= k, np.roll(self.numbers, k), end).astype(np.uint32) + np.uint32(1) for k in (1, 2))
-        return np.stack([one * np.uint32(0x9E3779B1), one * np.uint32(0x85EBCA6B) + two * np.uint32(0xC2B2AE35),
-                         two * np.uint32(0x27D4EB2F)], axis=1)
+        return [np.where(place >= k, np.roll(self.numbers, k), end).astype(np.uint32) + np.uint32(1) for k in (1, 2)]
+
+
+def _features(one: np.ndarray, two: np.ndarray) -> np.ndarray:
+    """Three hashes for each context: the last word, the last two, and, skipping one, the word two back."""
+    return np.stack([one * np.uint32(0x9E3779B1), one * np.uint32(0x85EBCA6B) + two * np.uint32(0xC2B2AE35),
+                     two * np.uint32(0x27D4EB2F)], axis=1)
+
+
+def _runs(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each run of equal keys starts, and its length."""
+    first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[:len(keys)])
+    return first, np.diff(first, append=len(keys))
 
 
 def _groups(texts: pa.Array, most: int = 1 << 20) -> Iterator[tuple[slice, list[bytes | None]]]:
@@ -89,8 +99,7 @@ def _add_rows(sums: np.ndarray, rows: np.ndarray, values: np.ndarray, of: np.nda
     """``sums[rows] += values[of]`` where rows repeat, most a few times and some very often."""
     order = np.argsort(rows, kind="stable")
     rows, of = rows[order], of[order]
-    first = np.flatnonzero(np.append(True, rows[1:] != rows[:-1])[:len(rows)])
-    times = np.diff(first, append=len(rows))
+    first, times = _runs(rows)
     for k in range(few):
         some = first[times > k] + k
         sums[rows[some]] += values[of[some]]
@@ -98,6 +107,13 @@ def _add_rows(sums: np.ndarray, rows: np.ndarray, values: np.ndarray, of: np.nda
         sums[rows[at]] += values[of[at + few:at + n]].sum(axis=0)
 
 
+class Contexts(NamedTuple):
+    """What tokens in a row are predicted from, once for each run of tokens that share it."""
+    group: np.ndarray
+    features: np.ndarray
+    times: np.ndarray  # length of each run
+
+
 class Softmax:
     """Chances of a few outcomes: a prior for each group, moved by one row of weights for each feature."""
 
@@ -107,25 +123,28 @@ class Softmax:
         self.weights = np.zeros((1 << bits, prior.shape[1]), np.float32)
 
     def scores(self, group: np.ndarray, features: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """Rows of weights of each token; each outcome's score, its exponential, and the sum of these."""
+        """Rows of weights of each context; each outcome's score, its exponential, and the sum of these."""
         mixed = (features ^ group.astype(np.uint32)[:, None] * np.uint32(0x9E3779B9)) * np.uint32(0x85EBCA77)
         rows = (mixed >> np.uint32(32 - self.bits)).astype(np.uint16)
         scores = self.prior[group]
         for column in rows.T:
             scores += self.weights[column]
-        scores -= scores.max(axis=1, keepdims=True)
+        # Each round of learning moves a weight by less than one, so no exponential overflows.
         odds = np.exp(scores)
-        return rows, scores, odds, odds.sum(axis=1, keepdims=True)
+        return rows, scores, odds, odds @ np.ones(odds.shape[1], np.float32)
 
-    def logs(self, group: np.ndarray, features: np.ndarray, outcome: np.ndarray) -> np.ndarray:
-        _, scores, _, total = self.scores(group, features)
-        return scores[np.arange(len(outcome)), outcome] - np.log(total[:, 0])
+    def logs(self, contexts: Contexts, outcome: np.ndarray) -> np.ndarray:
+        _, scores, _, total = self.scores(contexts.group, contexts.features)
+        of = np.repeat(np.arange(len(total)), contexts.times)
+        return scores[of, outcome] - np.log(total)[of]
 
-    def count(self, group: np.ndarray, features: np.ndarray, outcome: np.ndarray, found: np.ndarray) -> None:
+    def count(self, contexts: Contexts, outcome: np.ndarray, found: np.ndarray) -> None:
         """Add the observed and expected outcomes of each row of weights to ``found``."""
-        rows, _, odds, total = self.scores(group, features)
-        np.add.at(found[0].reshape(-1), (rows.astype(np.int64) * odds.shape[1] + outcome[:, None]).ravel(), np.float32(1))
-        _add_rows(found[1], rows.ravel(), odds / total, np.repeat(np.arange(len(rows)), rows.shape[1]))
+        rows, _, odds, total = self.scores(contexts.group, contexts.features)
+        seen = np.repeat(rows.astype(np.int64) * odds.shape[1], contexts.times, axis=0) + outcome[:, None]
+        np.add.at(found[0].reshape(-1), seen.ravel(), np.float32(1))
+        odds *= (contexts.times / total).astype(np.float32)[:, None]
+        _add_rows(found[1], rows.ravel(), odds, np.repeat(np.arange(len(rows)), rows.shape[1]))
 
     def learn(self, found: np.ndarray, doubt: float = 2.0, pace: float = 0.6) -> None:
         """Move the weights towards equal observed and expected counts, the less the rarer the feature."""
@@ -151,25 +170,35 @@ class LanguageModel:
         prior = prior.reshape(side, side) + 0.5
         self.layers = [Softmax(prior.sum(axis=1)[None], bits), Softmax(prior, bits)]
 
-    def steps(self, tokens: Tokens, size: int = 8192) -> Iterator[tuple[slice, np.ndarray, list[tuple[np.ndarray, np.ndarray]]]]:
-        """For each block of tokens its features, and the group and outcome in both softmaxes."""
-        features, slots = tokens.features(self.lexicon.end), self.slots[tokens.numbers]
-        for at in range(0, len(slots), size):
-            block = slice(at, at + size)
-            of, word = np.divmod(slots[block], self.side)
-            yield block, features[block], [(np.zeros_like(of), of), (of, word)]
+    def steps(self, tokens: Tokens, size: int = 8192) -> Iterator[tuple[np.ndarray, list[tuple[Contexts, np.ndarray]]]]:
+        """For each block of tokens their places, and for both softmaxes the contexts and outcomes.
+
+        Tokens are ordered by the words before them and by class, so that each context is worked out once a block.
+        """
+        one, two = tokens.before(self.lexicon.end)
+        of, word = np.divmod(self.slots[tokens.numbers], self.side)
+        # A word's number takes at most 26 bits and a class 12.
+        keys = (one.astype(np.uint64) << np.uint64(26) | two) << np.uint64(12) | of.astype(np.uint64)
+        order = np.argsort(keys)
+        for at in range(0, len(order), size):
+            block = order[at:at + size]
+            steps = []
+            for key, group, outcome in ((keys[block] >> np.uint64(12), np.zeros_like(block), of[block]), (keys[block], of[block], word[block])):
+                first, times = _runs(key)
+                steps.append((Contexts(group[first], _features(one[block[first]], two[block[first]]), times), outcome))
+            yield block, steps
 
     def count(self, texts: list[bytes | None], found: list[np.ndarray]) -> None:
         """Add the observed and expected feature counts of both softmaxes to ``found``."""
-        for _, features, steps in self.steps(Tokens.read(texts, self.lexicon)):
-            for layer, sums, (group, outcome) in zip(self.layers, found, steps):
-                layer.count(group, features, outcome, sums)
+        for _, steps in self.steps(Tokens.read(texts, self.lexicon)):
+            for layer, sums, (contexts, outcome) in zip(self.layers, found, steps):
+                layer.count(contexts, outcome, sums)
 
     def logs(self, tokens: Tokens) -> np.ndarray:
         """Chance of each token to base 10; where the lexicon lacks the word, that of any word outside the vocabulary."""
         logs = np.empty(len(tokens.numbers))
-        for block, features, steps in self.steps(tokens):
-            logs[block] = sum(layer.logs(group, features, outcome) for layer, (group, outcome) in zip(self.layers, steps))
+        for block, steps in self.steps(tokens):
+            logs[block] = sum(layer.logs(contexts, outcome) for layer, (contexts, outcome) in zip(self.layers, steps))
         times = np.append(self.lexicon.learned, 0)[tokens.numbers]
         shared = (self.slots[tokens.numbers] == self.kept) & (tokens.numbers < self.lexicon.end)
         part = np.where(times > 0, times, self.new / self.lexicon.unseen) / (self.others + self.new)
@@ -178,7 +207,8 @@ class LanguageModel:
 
 def count_words(texts: DataFrame) -> DataFrame:
     """Every word of the texts (columns _text, _learn): its occurrences in all texts, and in those to learn from."""
-    words = F.split(F.translate("_text", _UPPER, _LOWER), r"[\x20\x09-\x0D]+")
+    # With all white space turned into spaces, texts are split at a single character, which is faster than by a pattern.
+    words = F.split(F.translate("_text", _UPPER + "\t\n\v\f\r", _LOWER + " " * 5), " ")
     return (texts.select("_learn", F.explode(words).alias("word")).where("word <> ''")
             .groupBy("word").agg(F.count("*").alias("n"), F.count_if("_learn").alias("learned")))
 

@@ -66,3 +66,15 @@ def test_chances_of_all_words_add_up_to_one():
     rest = outside * (1 - sum(range(50 - model.kept, 10, -1)) / (model.others + model.new))
     assert listed < outside
     assert sum(map(chance, words[:model.kept])) + listed + rest + chance(b"") == pytest.approx(1, abs=1e-4)
+
+
+def test_tokens_after_the_same_words_share_one_context():
+    words = [b"a", b"b"]
+    lexicon = Lexicon({w: i for i, w in enumerate(words)}, np.array([50, 40, 10]), 100, 3, 1.0)
+    tokens = Tokens.read([b"a b a b a b a b", b"a b"], lexicon)
+    (places, steps), = LanguageModel(lexicon, side=2, bits=4).steps(tokens)
+    assert sorted(places) == list(range(len(tokens.numbers)))
+    for contexts, outcome in steps:
+        assert contexts.times.sum() == len(outcome) == 12
+    # At the start, after a first "a", after "a b" and after "b a".
+    assert len(steps[0][0].times) == 4
